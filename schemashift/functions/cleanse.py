@@ -247,7 +247,8 @@ def gender_class(c: Column) -> Column:
 
 
 def gender_usable(c: Column) -> Column:
-    return F.upper(strip_ws(c)).isin("MALE", "FEMALE")
+    """Trimmed and upper-cased, the text is MALE or FEMALE (NULL is not)."""
+    return F.coalesce(F.upper(strip_ws(c)).isin("MALE", "FEMALE"), F.lit(False))
 
 
 def gender_imputed(gender: Column, first_name: Column, keywords: Sequence[str] = FEMALE_NAME_KEYWORDS) -> Column:

@@ -111,11 +111,17 @@ def fk_coverage(
     )
     live_keys = parent.where(is_active(flag)).select(F.col(key).alias("_key")).distinct().withColumn("_ok", F.lit(True))
     joined = stacked.join(live_keys, F.col("_fk") == F.col("_key"), "left")
-    agg = joined.groupBy("entity").agg(
+    per = joined.groupBy("entity").agg(
         F.count(F.lit(1)).alias("total"),
         F.count(F.col("_fk")).alias("with_school"),
         F.count(F.col("_ok")).alias("valid_school"),
     )
+    # Every entity appears, with zeros when it has no active rows; the
+    # entity list is a parameter of a handful of names.
+    names = stacked.sparkSession.createDataFrame([(n,) for n in children], "entity string")
+    agg = F.broadcast(names).join(per, "entity", "left").select(
+        "entity", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("total", "with_school", "valid_school")]
+    )
     return agg.select(
         "entity",
         F.col("total").cast("long"),

@@ -1,14 +1,9 @@
-"""Reference SQL for checking jobs: one DuckDB statement per job whose
-result can be stated in plain SQL, over views named after the tables.
-
-Each statement lives in ``sql/<job name>.sql`` beside the jobs.
-"""
+"""Reference statements for checking jobs, keyed by job name."""
 
 from __future__ import annotations
 
-from importlib import resources
+from schemashift.plans.reference_sql import statements
 
 
 def oracle_statements() -> dict[str, str]:
-    folder = resources.files("schemashift.plans") / "sql"
-    return {p.name[:-4]: p.read_text(encoding="utf-8") for p in folder.iterdir() if p.name.endswith(".sql")}
+    return statements()
