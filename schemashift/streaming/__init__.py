@@ -1,0 +1,6 @@
+"""Streaming jobs.
+
+The migration and profiling jobs are batch jobs over extracts: every input
+table is read whole and every result is written once. No job in this
+package reads an unbounded source, so the package is intentionally empty.
+"""
