@@ -40,25 +40,37 @@ def dense_rank(
 ) -> DataFrame:
     """Add ``rank_col`` = 1..N following ``order`` (which must be a total
     order, e.g. ending in a unique id). The result does not depend on the
-    input's partitioning."""
+    input's partitioning.
+
+    One range shuffle sorts the rows; the sorted partitions are frozen with
+    a reliable checkpoint. A row's position inside its partition is then the
+    low part of ``monotonically_increasing_id`` (partition index in the high
+    bits, row index in the low 33 bits), and only the per-partition sizes
+    (one row per partition) are combined into offsets.
+    """
     spark = df.sparkSession
     shared_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    frozen = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
+    located = (
+        frozen.withColumn("_dr_mid", F.monotonically_increasing_id())
+        .withColumn("_dr_part", F.shiftright(F.col("_dr_mid"), 33))
+        .withColumn("_dr_pos", F.col("_dr_mid") - F.shiftleft(F.col("_dr_part"), 33))
+        .drop("_dr_mid")
+    )
+    sizes = located.groupBy("_dr_part").agg(F.count(F.lit(1)).alias("_dr_size"))
     offsets = sizes.select(
-        "_part",
+        "_dr_part",
         F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+            F.sum("_dr_size").over(Window.orderBy("_dr_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_dr_offset"),
     )
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))
     # One offset row per partition: a size bound fixed by the partition count.
     return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(rank_col, (F.col("_offset") + local).cast("long"))
-        .drop("_part", "_offset")
+        located.join(F.broadcast(offsets), "_dr_part")
+        .withColumn(rank_col, (F.col("_dr_offset") + F.col("_dr_pos") + 1).cast("long"))
+        .drop("_dr_part", "_dr_pos", "_dr_offset")
     )
 
 

@@ -374,7 +374,7 @@ class SchoolMigration:
         )
 
     @staticmethod
-    def _user_shape(df: DataFrame, user_type: str, contacts: bool) -> DataFrame:
+    def _user_shape(df: DataFrame, user_type: str, contacts: bool, extra: tuple[Column, ...] = ()) -> DataFrame:
         """The shared user shape of one role, before clash renaming. Students
         carry no email, phone or password."""
         if contacts:
@@ -397,6 +397,7 @@ class SchoolMigration:
             F.lit(True).alias("is_active"),
             F.lit(False).alias("is_verified"),
             F.lit("Kenya").alias("country"),
+            *extra,
         )
 
     @cached_property
@@ -413,7 +414,6 @@ class SchoolMigration:
         """Admins, teachers, parents and students of loaded schools as one
         user population with the sort keys of the load order. Nobody is
         merged: a person in two roles is two users."""
-        users = self.project_users
         admins = self.derive_admins.select(
             "type",
             "source_id",
@@ -436,13 +436,15 @@ class SchoolMigration:
             _null("string").alias("_k2"),
         )
         role_rows = []
-        for role, order, frame in (
-            ("TEACHER", 1, self.project_teachers),
-            ("PARENT", 2, self.project_parents),
-            ("STUDENT", 3, self.project_students),
+        students = self._mapped(self.active_students).where(~C.is_blank(F.col("studentAdmissionNumber")))
+        for role, order, frame, contacts in (
+            ("TEACHER", 1, self._mapped(self.active_teachers), True),
+            ("PARENT", 2, self._mapped(self.active_parents), True),
+            ("STUDENT", 3, students, False),
         ):
-            picked = frame.select("source_id", "school_source_id", "school_id")
-            u = users.where(F.col("type") == role).join(picked, "source_id")
+            # The mapped rows already carry the school keys, so the user
+            # shape is a projection of them, with no join back on the id.
+            u = self._user_shape(frame, role, contacts, (F.col("schoolId").alias("school_source_id"), F.col("school_id")))
             role_rows.append(
                 u.select(
                     "type",
