@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -99,14 +99,6 @@ def active_curricula(curricula: DataFrame) -> DataFrame:
     )
 
 
-def _any_contains(text: Column, words: Sequence[str]) -> Column:
-    cond = None
-    for w in words:
-        hit = F.coalesce(text.contains(w), F.lit(False))
-        cond = hit if cond is None else (cond | hit)
-    return cond
-
-
 def pair_with_dimension(facts: DataFrame, dimension: DataFrame, salt_buckets: int = 64) -> DataFrame:
     """Every fact row paired with every dimension row. A dimension of at
     most ``BROADCAST_ROW_LIMIT`` rows (counted first) is broadcast; a larger
@@ -142,7 +134,7 @@ def best_match(scores: DataFrame, curricula: DataFrame) -> DataFrame:
     """Top-scoring curriculum per school; ties (all-zero included) go to the
     curriculum whose name is first in binary order. A per-school aggregate
     (minimum of (-score, name, id)), so partial aggregation applies."""
-    named = scores.join(F.broadcast(curricula.select(F.col("id").alias("curriculum_id"), "name")), "curriculum_id")
+    named = scores.join(curricula.select(F.col("id").alias("curriculum_id"), "name"), "curriculum_id")
     best = named.groupBy("school_source_id").agg(
         F.min(F.struct((-F.col("score")).alias("neg"), F.col("name").alias("name"), F.col("curriculum_id").alias("cid"))).alias("b")
     )

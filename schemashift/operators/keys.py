@@ -111,12 +111,26 @@ def number_within(
     return numbered.unionByName(nulls)
 
 
+def left_join_present(df: DataFrame, other: DataFrame, left_col: str, right_col: str) -> DataFrame:
+    """Left outer equi-join in which rows whose key is NULL skip the join.
+
+    A NULL key never matches, but in a shuffled join every NULL key hashes
+    to the same partition; when most rows have no key (students have no
+    email or phone) that one task would get them all. Those rows are
+    passed around the join instead and get NULLs for ``other``'s columns.
+    """
+    present = df.where(F.col(left_col).isNotNull())
+    absent = df.where(F.col(left_col).isNull())
+    joined = present.join(other, F.col(left_col) == F.col(right_col), "left")
+    return joined.unionByName(absent, allowMissingColumns=True)
+
+
 def flag_in(df: DataFrame, col: str, values: DataFrame, value_col: str, out_col: str) -> DataFrame:
     """Add a boolean ``out_col``: does ``values.value_col`` hold ``df.col``
     exactly? NULL never matches."""
     distinct = values.where(F.col(value_col).isNotNull()).select(F.col(value_col).alias("_v")).distinct()
     return (
-        df.join(distinct.withColumn("_hit", F.lit(True)), F.col(col) == F.col("_v"), "left")
+        left_join_present(df, distinct.withColumn("_hit", F.lit(True)), col, "_v")
         .withColumn(out_col, F.coalesce(F.col("_hit"), F.lit(False)))
         .drop("_v", "_hit")
     )
@@ -231,7 +245,7 @@ def remap_foreign_key(
     key is NULL or empty, mapped when the crosswalk has it, else unmapped)
     and ``new_<fk_col>`` (the new key when mapped)."""
     mapping = crosswalk.select(F.col(source_col).alias("_old"), F.col(target_col).alias("_new"))
-    joined = children.join(mapping, F.col(fk_col) == F.col("_old"), "left")
+    joined = left_join_present(children, mapping, fk_col, "_old")
     fk = F.col(fk_col)
     return joined.withColumn(
         "outcome",

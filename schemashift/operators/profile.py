@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from schemashift.functions.cleanse import is_missing
+from schemashift.operators.keys import left_join_present
 
 
 def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -110,7 +111,7 @@ def fk_coverage(
         [df.where(is_active(flag)).select(F.lit(name).alias("entity"), F.col(fk).alias("_fk")) for name, df in children.items()]
     )
     live_keys = parent.where(is_active(flag)).select(F.col(key).alias("_key")).distinct().withColumn("_ok", F.lit(True))
-    joined = stacked.join(live_keys, F.col("_fk") == F.col("_key"), "left")
+    joined = left_join_present(stacked, live_keys, "_fk", "_key")
     per = joined.groupBy("entity").agg(
         F.count(F.lit(1)).alias("total"),
         F.count(F.col("_fk")).alias("with_school"),

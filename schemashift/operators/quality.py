@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schemashift.functions.cleanse import is_missing
+from schemashift.operators import keys as K
 from schemashift.operators.profile import is_active
 
 ISSUE_TYPE = "array<struct<rule:string,severity:string,field:string,message:string>>"
@@ -95,7 +96,7 @@ def orphan_check(
             for name, df in children.items()
         ],
     )
-    joined = stacked.join(keys, F.col("school_id") == F.col("_key"), "left")
+    joined = K.left_join_present(stacked, keys, "school_id", "_key")
     fkc = F.col("school_id")
     return joined.select(
         "entity",

@@ -112,12 +112,17 @@ def school_rollup(schools: DataFrame, people: DataFrame, links: DataFrame, curri
     teachers, parents and students (``people``: entity, source_id,
     school_source_id), students without a linked parent, and warnings."""
     linked = links.where(F.col("status") == "linked").select(F.col("student_source_id").alias("source_id")).distinct().withColumn("_linked", F.lit(True))
-    p = people.join(linked, "source_id", "left")
+    # Distinct people first (a shuffle on the person key), then plain counts
+    # per school: counts combine partially, so a very large school is not
+    # funnelled through one task the way a distinct count would be.
+    distinct_people = people.dropDuplicates(["entity", "source_id"])
+    p = distinct_people.join(linked, "source_id", "left")
+    is_student = F.col("entity") == "student"
     per = p.groupBy("school_source_id").agg(
-        F.count_distinct(F.when(F.col("entity") == "teacher", F.col("source_id"))).alias("teachers"),
-        F.count_distinct(F.when(F.col("entity") == "parent", F.col("source_id"))).alias("parents"),
-        F.count_distinct(F.when(F.col("entity") == "student", F.col("source_id"))).alias("students"),
-        F.count_distinct(F.when((F.col("entity") == "student") & F.col("_linked").isNull(), F.col("source_id"))).alias("students_without_parent"),
+        F.count_if(F.col("entity") == "teacher").alias("teachers"),
+        F.count_if(F.col("entity") == "parent").alias("parents"),
+        F.count_if(is_student).alias("students"),
+        F.count_if(is_student & F.col("_linked").isNull()).alias("students_without_parent"),
     )
     joined = schools.select("school_source_id", F.col(curriculum_col).cast("long").alias("curriculum_id")).join(per, "school_source_id", "left")
     t, pa, s, swp = (F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("teachers", "parents", "students", "students_without_parent"))

@@ -637,16 +637,22 @@ def migrate_dry_run(spark: SparkSession, root: str) -> DataFrame:
     return plan.outcomes
 
 
-def migrate_schools(spark: SparkSession, root: str) -> DataFrame:
-    """School step outcomes: schools and the admins created for them."""
-    plan = _plan(spark, root)
-    schools = plan.school_outcomes.select("entity", "source_id", "status")
-    return schools.unionByName(plan.admin_outcomes)
+def migrate_schools(spark: SparkSession, root: str, on_error: str = "quarantine") -> DataFrame:
+    """School step: seeds, loaded schools, admin users and rows, academic
+    years, quarantine and audit, written to a fresh run folder. Returns
+    the outcome of every active school and every admin created."""
+    return runner.write_school_step(spark, _plan(spark, root), new_run_dir(spark, "migrate_schools"), on_error)
 
 
 def migrate_people(spark: SparkSession, root: str) -> DataFrame:
-    """People step outcomes with each created user's final email and phone."""
+    """People step: users written together with their role rows, classes,
+    student-parent links and the crosswalk extended, after the school step
+    in the same run folder. Returns each person's outcome with the final
+    email and phone of the created user."""
     plan = _plan(spark, root)
+    run_dir = new_run_dir(spark, "migrate_people")
+    # People need their schools loaded first: both steps go to one run folder.
+    runner.write_steps(spark, plan, run_dir, runner.STEPS, "people")
     contacts = plan.people.where(F.col("migrated") & (F.col("type") != "SCHOOL_ADMIN")).select(
         F.lower(F.col("type")).alias("entity"), "source_id", F.col("email_final").alias("user_email"), F.col("phone_final").alias("user_phone")
     )

@@ -156,6 +156,53 @@ def preflight_report(t: Mapping[str, DataFrame]) -> DataFrame:
     return Q.preflight_verdict(counts)
 
 
+def write_steps(spark: SparkSession, plan: SchoolMigration, run_dir: str, steps: tuple[str, ...], attempt: str) -> dict[str, str]:
+    """Write the given steps that are not committed yet, each table in its
+    own folder and the step's crosswalk part last. Returns the committed
+    steps as they were before this call."""
+    done = committed_attempts(spark, run_dir)
+    for step in STEPS:
+        if step not in steps or step in done:
+            continue
+        folder = f"{run_dir}/steps/{step}/{attempt}"
+        tables, crosswalk = step_tables(spark, plan, step)
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        crosswalk.write.mode("errorifexists").parquet(f"{folder}/_crosswalk")
+    return done
+
+
+def run_preflight(spark: SparkSession, plan: SchoolMigration, run_dir: str, attempt: str, on_error: str) -> DataFrame:
+    """Write the preflight report; in abort mode, stop on any error."""
+    if on_error not in ("abort", "quarantine"):
+        raise ValueError(f"unknown on_error {on_error!r}")
+    pre = preflight_report(plan.t)
+    path = f"{run_dir}/preflight/{attempt}"
+    pre.write.mode("errorifexists").parquet(path)
+    report = spark.read.parquet(path)
+    if on_error == "abort" and not report.where(F.col("verdict") == "stop").isEmpty():
+        raise PreflightError("preflight found errors; rerun with on_error='quarantine' to load the valid rows")
+    return report
+
+
+def write_school_step(spark: SparkSession, plan: SchoolMigration, run_dir: str, on_error: str = "abort") -> DataFrame:
+    """The school step alone: preflight, seeds, schools, admin users and
+    admin rows, academic years, quarantined schools with their issues, and
+    the foreign-key audit of the loaded schools. Returns the outcomes of
+    schools and admins."""
+    attempt = uuid.uuid4().hex[:12]
+    run_preflight(spark, plan, run_dir, attempt, on_error)
+    write_steps(spark, plan, run_dir, ("reference", "schools"), attempt)
+    out = f"{run_dir}/attempts/{attempt}"
+    plan.quarantined_schools.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    plan.school_issues.write.mode("errorifexists").parquet(f"{out}/issues")
+    schools = read_step_table(spark, run_dir, "schools")
+    Q.multi_fk_audit(schools, plan.t["target_curriculums"]).write.mode("errorifexists").parquet(f"{out}/audits/multi_fk")
+    outcomes = plan.school_outcomes.select("entity", "source_id", "status").unionByName(plan.admin_outcomes)
+    outcomes.write.mode("errorifexists").parquet(f"{out}/outcomes")
+    return spark.read.parquet(f"{out}/outcomes")
+
+
 def write_run(
     spark: SparkSession,
     plan: SchoolMigration,
@@ -164,24 +211,10 @@ def write_run(
 ) -> DataFrame:
     """Run (or resume) a migration into ``run_dir`` and return the outcome
     of every active source row, as persisted."""
-    if on_error not in ("abort", "quarantine"):
-        raise ValueError(f"unknown on_error {on_error!r}")
     t = plan.t
-    done = committed_attempts(spark, run_dir)
     attempt = uuid.uuid4().hex[:12]
-    pre = preflight_report(t)
-    pre.write.mode("errorifexists").parquet(f"{run_dir}/preflight/{attempt}")
-    if on_error == "abort" and not pre.where(F.col("verdict") == "stop").isEmpty():
-        raise PreflightError("preflight found errors; rerun with on_error='quarantine' to load the valid rows")
-
-    for step in STEPS:
-        if step in done:
-            continue
-        folder = f"{run_dir}/steps/{step}/{attempt}"
-        tables, crosswalk = step_tables(spark, plan, step)
-        for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-        crosswalk.write.mode("errorifexists").parquet(f"{folder}/_crosswalk")
+    run_preflight(spark, plan, run_dir, attempt, on_error)
+    done = write_steps(spark, plan, run_dir, STEPS, attempt)
 
     out = f"{run_dir}/attempts/{attempt}"
     plan.outcomes.write.mode("errorifexists").parquet(f"{out}/outcomes")

@@ -93,25 +93,31 @@ def check_constraints(rows: DataFrame, existing: DataFrame, spec: TableSpec, ord
     )
     state = state.drop(*[c for c in state.columns if c.startswith("_fk") or c.startswith("_ex")]).checkpoint(eager=True)
     for _ in range(max_rounds):
+        # Per unique value: the first open and the first accepted position.
+        # Aggregates combine partially per task, so a value held by a third
+        # of the rows does not pile up in one task; the joins back bring one
+        # row per value.
+        step = state
         blocked_by_open = F.lit(False)
         blocked_by_accepted = F.lit(False)
-        for col in spec.unique:
-            w = Window.partitionBy(col).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-            acc_before = F.max(F.when(F.col("_state") == "accepted", 1).otherwise(0)).over(w)
-            open_before = F.max(F.when(F.col("_state") == "open", 1).otherwise(0)).over(w)
-            has_value = F.col(col).isNotNull()
-            blocked_by_accepted = blocked_by_accepted | (has_value & (F.coalesce(acc_before, F.lit(0)) == 1))
-            blocked_by_open = blocked_by_open | (has_value & (F.coalesce(open_before, F.lit(0)) == 1))
-        step = state.withColumn("_ba", blocked_by_accepted).withColumn("_bo", blocked_by_open)
-        first_col = None
-        for col in spec.unique:
-            w = Window.partitionBy(col).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-            hit = F.col(col).isNotNull() & (F.coalesce(F.max(F.when(F.col("_state") == "accepted", 1).otherwise(0)).over(w), F.lit(0)) == 1)
-            first_col = F.when(hit, F.lit(f"unique:{col}")) if first_col is None else first_col.when(hit, F.lit(f"unique:{col}"))
-        if first_col is not None:
-            step = step.withColumn("_which", first_col)
-        else:
-            step = step.withColumn("_which", F.lit(None).cast("string"))
+        which = None
+        for i, col in enumerate(spec.unique):
+            firsts = (
+                state.where(F.col(col).isNotNull() & F.col("_state").isin("open", "accepted"))
+                .groupBy(F.col(col).alias(f"_u{i}"))
+                .agg(
+                    F.min(F.when(F.col("_state") == "open", F.col(order_col))).alias(f"_fo{i}"),
+                    F.min(F.when(F.col("_state") == "accepted", F.col(order_col))).alias(f"_fa{i}"),
+                )
+            )
+            step = step.join(firsts, F.col(col) == F.col(f"_u{i}"), "left")
+            acc = F.coalesce(F.col(f"_fa{i}") < F.col(order_col), F.lit(False))
+            opn = F.coalesce(F.col(f"_fo{i}") < F.col(order_col), F.lit(False))
+            blocked_by_accepted = blocked_by_accepted | acc
+            blocked_by_open = blocked_by_open | opn
+            which = F.when(acc, F.lit(f"unique:{col}")) if which is None else which.when(acc, F.lit(f"unique:{col}"))
+        step = step.withColumn("_ba", blocked_by_accepted).withColumn("_bo", blocked_by_open)
+        step = step.withColumn("_which", which if which is not None else F.lit(None).cast("string"))
         step = step.withColumn(
             "_next",
             F.when(F.col("_state") != "open", F.col("_state"))
@@ -121,7 +127,8 @@ def check_constraints(rows: DataFrame, existing: DataFrame, spec: TableSpec, ord
         ).withColumn(
             "violation", F.when((F.col("_state") == "open") & F.col("_ba"), F.col("_which")).otherwise(F.col("violation"))
         )
-        state = step.withColumn("_state", F.col("_next")).drop("_ba", "_bo", "_which", "_next").checkpoint(eager=True)
+        helper = [c for c in step.columns if c.startswith(("_u", "_fo", "_fa"))] + ["_ba", "_bo", "_which", "_state"]
+        state = step.drop(*helper).withColumnRenamed("_next", "_state").checkpoint(eager=True)
         if state.where(F.col("_state") == "open").isEmpty():
             break
     else:

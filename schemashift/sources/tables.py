@@ -54,3 +54,22 @@ def read_jdbc(
             .option("numPartitions", str(num_partitions or 1))
         )
     return reader.load()
+
+
+def write_jdbc(
+    df: DataFrame,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    batch_size: int = 1000,
+    num_partitions: int | None = None,
+    mode: str = "append",
+) -> None:
+    """Append a DataFrame to a table over JDBC in batches of ``batch_size``
+    rows, with at most ``num_partitions`` parallel connections."""
+    writer = df.write.format("jdbc").option("url", url).option("dbtable", table).option("batchsize", str(batch_size))
+    if num_partitions is not None:
+        writer = writer.option("numPartitions", str(num_partitions))
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.mode(mode).save()
