@@ -42,10 +42,6 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text_file(spark: SparkSession, path: str) -> str:
-    return "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
-
-
 # ------------------------------------------------------------------ specs
 
 
