@@ -490,17 +490,26 @@ class SchoolMigration:
     @cached_property
     def unique_contacts(self) -> DataFrame:
         """People in load order with ``email_final`` and ``phone_final``,
-        unique together with the target's users."""
+        unique together with the target's users.
+
+        The renaming rounds run on a narrow frame (rank, type and the two
+        values) of the people who have a contact at all, so their shuffles
+        and checkpoints carry four columns and skip the students, who have
+        none. The final values are joined back by rank once."""
         users = self.t["target_users"]
         ranked = self.load_order.withColumn("_email_v", F.when(~C.is_blank(F.col("email")), F.col("email")))
-        emails = K.uniquify(ranked, "_email_v", "load_rank", users, "email", K.email_tagger("type"), "email_final")
-        return K.uniquify(emails, "phone_number", "load_rank", users, "phone_number", K.counter_suffix, "phone_final")
+        contacts = ranked.select("load_rank", "type", "_email_v", "phone_number").where(
+            F.col("_email_v").isNotNull() | F.col("phone_number").isNotNull()
+        )
+        emails = K.uniquify(contacts, "_email_v", "load_rank", users, "email", K.email_tagger("type"), "email_final")
+        both = K.uniquify(emails, "phone_number", "load_rank", users, "phone_number", K.counter_suffix, "phone_final")
+        return ranked.join(both.select("load_rank", "email_final", "phone_final"), "load_rank", "left")
 
     @cached_property
     def student_clashes(self) -> DataFrame:
         """Students whose admission number an earlier student (load order) of
         the same school already holds."""
-        st = self.unique_contacts.where(F.col("type") == "STUDENT").select("source_id", "school_source_id", "load_rank")
+        st = self.load_order.where(F.col("type") == "STUDENT").select("source_id", "school_source_id", "load_rank")
         st = st.join(self.project_students.select("source_id", "admission_number"), "source_id")
         numbered = K.number_within(st, ["school_source_id", "admission_number"], "load_rank", "_n")
         return numbered.where(F.col("_n") > 0).select("source_id")
