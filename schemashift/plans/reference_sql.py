@@ -582,6 +582,122 @@ u AS (
 SELECT type, source_id, row_number() OVER (ORDER BY o, kts ASC NULLS LAST, k1 ASC NULLS LAST, k2 ASC NULLS LAST, source_id)::BIGINT AS load_rank FROM u
 """
 
+# ---------------------------------------------------------------- outcomes and run statistics
+
+# First failing school rule, in the order the validation lists its rules.
+_SCHOOL_REASON = f"""CASE WHEN error_count = 0 THEN NULL
+  WHEN {missing('id')} THEN 'missing_id' WHEN {missing('schoolName')} THEN 'missing_name'
+  WHEN {missing('email')} THEN 'missing_email' WHEN {missing('phone')} THEN 'missing_phone'
+  WHEN _es = 'invalid' THEN 'unrepairable_email' WHEN _pp AND NOT _pv AND _pfix IS NULL THEN 'unrepairable_phone'
+  WHEN {blank('schoolLevel')} THEN 'missing_level' ELSE 'unmapped_level' END"""
+
+# Outcome of every active school and person (``oc``), people remapped to
+# loaded schools (``pm``), and students whose admission number an earlier
+# student of the same school holds (``pk.k > 1``).
+_OUTCOMES_CTE = f"""
+pa AS (
+  SELECT 'teacher' AS entity, id, schoolId, NULL::VARCHAR AS adm, NULL::VARCHAR AS fn, NULL::VARCHAR AS parent_ref FROM teacher WHERE isDeleted = false
+  UNION ALL SELECT 'parent', id, schoolId, NULL, NULL, NULL FROM parent WHERE isDeleted = false
+  UNION ALL SELECT DISTINCT 'student', id, schoolId, studentAdmissionNumber, firstName, parentId FROM student WHERE isDeleted = false),
+pm AS (
+  SELECT pa.*, CASE WHEN schoolId IS NULL OR schoolId = '' THEN 'missing_id'
+                    WHEN schoolId IN (SELECT id FROM loaded) THEN 'mapped' ELSE 'unmapped' END AS remap
+  FROM pa),
+pk AS (
+  SELECT id, row_number() OVER (PARTITION BY schoolId, adm ORDER BY fn ASC NULLS LAST, id) AS k
+  FROM pm WHERE entity = 'student' AND remap = 'mapped' AND NOT {blank('adm')}),
+po AS (
+  SELECT pm.entity, pm.id AS source_id, pm.schoolId AS school_source_id, pm.parent_ref,
+    CASE WHEN remap <> 'mapped' THEN 'failed' WHEN entity = 'student' AND {blank('adm')} THEN 'invalid'
+         WHEN coalesce(pk.k, 1) > 1 THEN 'failed' ELSE 'migrated' END AS status,
+    CASE WHEN remap = 'missing_id' THEN 'missing_school_id' WHEN remap = 'unmapped' THEN 'school_not_migrated'
+         WHEN entity = 'student' AND {blank('adm')} THEN 'missing_admission_number'
+         WHEN coalesce(pk.k, 1) > 1 THEN 'duplicate_admission_number' END AS reason
+  FROM pm LEFT JOIN pk ON pm.entity = 'student' AND pk.id = pm.id),
+oc AS (
+  SELECT 'school' AS entity, id AS source_id, CASE WHEN error_count = 0 THEN 'migrated' ELSE 'invalid' END AS status,
+    {_SCHOOL_REASON} AS reason FROM sv
+  UNION ALL SELECT entity, source_id, status, reason FROM po),
+lk AS (
+  SELECT s.source_id AS student_ref, s.school_source_id, p.source_id AS parent_ref FROM po s
+  JOIN po p ON p.entity = 'parent' AND p.status = 'migrated' AND p.source_id = s.parent_ref
+  WHERE s.entity = 'student' AND s.status = 'migrated')
+"""
+
+MIGRATE_DRY_RUN_SQL = f"""
+WITH {SCHOOL_CHECKS_CTE}, {_OUTCOMES_CTE}
+SELECT entity, source_id, status, reason FROM oc
+"""
+
+MIGRATE_ALL_SQL = MIGRATE_DRY_RUN_SQL
+
+REMAP_FOREIGN_KEY_SQL = f"""
+WITH {SCHOOL_CHECKS_CTE}, {_OUTCOMES_CTE}
+SELECT pm.entity, pm.id, pm.schoolId AS school_source_id, pm.remap AS outcome,
+  CASE WHEN pm.remap = 'mapped' THEN ((SELECT coalesce(max(id), 0) FROM target_schools) + l.load_pos)::BIGINT END AS new_school_id
+FROM pm LEFT JOIN loaded l ON pm.remap = 'mapped' AND l.id = pm.schoolId
+"""
+
+STEP_STATS_SQL = f"""
+WITH {SCHOOL_CHECKS_CTE}, {_ADMINS_CTE}, {_OUTCOMES_CTE},
+per AS (SELECT entity, count_if(status = 'migrated') AS n_m, count_if(status = 'invalid') AS n_i, count_if(status = 'failed') AS n_f
+        FROM oc GROUP BY entity),
+e AS (SELECT * FROM (VALUES ('school'), ('teacher'), ('parent'), ('student')) v(entity))
+SELECT e.entity, coalesce(n_m, 0)::BIGINT AS migrated, coalesce(n_i, 0)::BIGINT AS invalid, coalesce(n_f, 0)::BIGINT AS failed,
+  (coalesce(n_m, 0) + coalesce(n_i, 0) + coalesce(n_f, 0))::BIGINT AS total,
+  (CASE WHEN e.entity = 'school' THEN (SELECT count(*) FROM f) ELSE 0 END)::BIGINT AS admins,
+  (CASE WHEN e.entity = 'student' THEN (SELECT count(*) FROM lk) ELSE 0 END)::BIGINT AS links,
+  (CASE WHEN coalesce(n_m, 0) + coalesce(n_f, 0) > 0 THEN 100.0 * n_m / (coalesce(n_m, 0) + coalesce(n_f, 0)) ELSE 0.0 END)::DOUBLE AS success_rate
+FROM e LEFT JOIN per USING (entity)
+"""
+
+RUN_VERDICT_SQL = f"""
+WITH {SCHOOL_CHECKS_CTE}, {_OUTCOMES_CTE}
+SELECT count_if(status = 'migrated')::BIGINT AS migrated, count_if(status = 'failed')::BIGINT AS failed,
+  count_if(status = 'failed') = 0 AND count_if(status = 'migrated') > 0 AS success
+FROM oc
+"""
+
+RUN_SUMMARY_SQL = f"""
+WITH {SCHOOL_CHECKS_CTE}, {_ADMINS_CTE}, {_OUTCOMES_CTE}
+SELECT 'mapped_school' AS metric, (SELECT count(*) FROM loaded)::BIGINT AS value
+UNION ALL SELECT 'mapped_school_admin', (SELECT count(*) FROM f)::BIGINT
+UNION ALL SELECT 'mapped_' || e, (SELECT count(*) FROM po WHERE entity = e AND status = 'migrated')::BIGINT
+  FROM (VALUES ('teacher'), ('parent'), ('student')) v(e)
+UNION ALL SELECT 'errors', ((SELECT sum(error_count) FROM sv) + (SELECT count(*) FROM po WHERE status <> 'migrated'))::BIGINT
+UNION ALL SELECT 'warnings', (SELECT sum(warning_count) FROM sv)::BIGINT
+UNION ALL SELECT 'schools_with_curriculum', (SELECT count(*) FROM loaded)::BIGINT
+"""
+
+SCHOOL_ROLLUP_SQL = f"""
+WITH {SCHOOL_CHECKS_CTE}, {_OUTCOMES_CTE},
+per AS (
+  SELECT l.id AS school_source_id,
+    count(DISTINCT CASE WHEN po.entity = 'teacher' THEN po.source_id END) AS t,
+    count(DISTINCT CASE WHEN po.entity = 'parent' THEN po.source_id END) AS p,
+    count(DISTINCT CASE WHEN po.entity = 'student' THEN po.source_id END) AS s,
+    count(DISTINCT CASE WHEN po.entity = 'student' AND po.source_id NOT IN (SELECT student_ref FROM lk) THEN po.source_id END) AS swp
+  FROM loaded l LEFT JOIN po ON po.school_source_id = l.id AND po.status = 'migrated'
+  GROUP BY l.id)
+SELECT school_source_id, 1::BIGINT AS curriculum_id, t::BIGINT AS teachers, p::BIGINT AS parents, s::BIGINT AS students,
+  swp::BIGINT AS students_without_parent,
+  list_filter([CASE WHEN t = 0 THEN 'no_teachers' END, CASE WHEN s = 0 THEN 'no_students' END,
+               CASE WHEN swp > 0 THEN 'students_without_parents' END], lambda x: x IS NOT NULL) AS warnings
+FROM per
+"""
+
+DERIVE_CLASSES_SQL = f"""
+WITH {SCHOOL_CHECKS_CTE}, {_OUTCOMES_CTE},
+st AS (SELECT DISTINCT id, schoolId, classId FROM student WHERE isDeleted = false)
+SELECT po.school_source_id, 'Migrated Class - ' || coalesce(st.classId, 'Default') AS class_name, 1::BIGINT AS class_template_id,
+  count_if(po.status = 'migrated')::BIGINT AS students, '2024/2025' AS academic_year
+FROM po JOIN st ON st.id = po.source_id
+WHERE po.entity = 'student' AND po.reason IS DISTINCT FROM 'school_not_migrated' AND po.reason IS DISTINCT FROM 'missing_school_id'
+  AND po.reason IS DISTINCT FROM 'missing_admission_number'
+GROUP BY ALL
+"""
+
+
 COLLISION_FREE_NOTE = "uniquify_email, uniquify_phone and collision_stats depend on iterative renaming and are checked by tests instead."
 
 
