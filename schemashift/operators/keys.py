@@ -187,7 +187,10 @@ def uniquify(
             .where(F.col("_k") > 1)
             .select(rank_col)
         )
-        clashes = hit_taken.unionByName(later_copy).distinct().checkpoint(eager=True)
+        # Clashes are rare: the check stops at the first one found, and
+        # only a round that has some computes them again (from the frozen
+        # state, so with the same result).
+        clashes = hit_taken.unionByName(later_copy).distinct()
         if clashes.isEmpty():
             return state
         top = state.groupBy(value_col).agg(F.max(n_col).alias("_top"))

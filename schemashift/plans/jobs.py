@@ -630,10 +630,17 @@ def migrate_all(spark: SparkSession, root: str, on_error: str = "quarantine") ->
     return runner.write_run(spark, _plan(spark, root), new_run_dir(spark, "migrate_all"), on_error)
 
 
-def migrate_dry_run(spark: SparkSession, root: str) -> DataFrame:
-    """The migration's outcomes computed without writing anything."""
+def migrate_dry_run(spark: SparkSession, root: str, on_error: str = "quarantine") -> DataFrame:
+    """The migration's outcomes computed without writing anything. The
+    preflight report is evaluated and logged (one row per entity, rule and
+    severity); with ``on_error="abort"`` an error in it stops the preview,
+    as it would stop a real run."""
     plan = _plan(spark, root)
-    runner.preflight_report(plan.t)
+    report = runner.preflight_report(plan.t).collect()  # a handful of rule counts
+    for row in report:
+        log.info("preflight %s %s %s: %d (%s)", row["entity"], row["rule"], row["severity"], row["issue_count"], row["verdict"])
+    if on_error == "abort" and any(row["verdict"] == "stop" for row in report):
+        raise runner.PreflightError("preflight found errors; rerun with on_error='quarantine' to preview the valid rows")
     return plan.outcomes
 
 
