@@ -11,6 +11,7 @@ folder under the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +43,16 @@ def _plan(spark: SparkSession, root: str) -> SchoolMigration:
     return SchoolMigration(_all(spark, root))
 
 
-def _people(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {entity: read_table(spark, root, name) for entity, name in PEOPLE.items()}
+def _read(spark: SparkSession, root: str, names: tuple[str, ...], tables: Mapping[str, DataFrame] | None) -> dict[str, DataFrame]:
+    """The named tables: from ``tables`` when a caller already read them
+    (a report built from several profiles reads each table once), else
+    from the folder."""
+    return {n: tables[n] for n in names} if tables is not None else read_tables(spark, root, names)
+
+
+def _people(spark: SparkSession, root: str, tables: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    t = _read(spark, root, tuple(PEOPLE.values()), tables)
+    return {entity: t[name] for entity, name in PEOPLE.items()}
 
 
 # ------------------------------------------------------------------ cleansing
@@ -212,31 +221,32 @@ def insert_script_export(spark: SparkSession, root: str, n: int = 1000) -> DataF
 # ------------------------------------------------------------------ profiles
 
 
-def table_census(spark: SparkSession, root: str) -> DataFrame:
+def table_census(spark: SparkSession, root: str, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Every source and target table with its stored row count."""
-    return P.table_census(read_tables(spark, root, SOURCE_TABLES), "source").unionByName(
-        P.table_census(read_tables(spark, root, TARGET_TABLES), "target")
+    return P.table_census(_read(spark, root, SOURCE_TABLES, tables), "source").unionByName(
+        P.table_census(_read(spark, root, TARGET_TABLES, tables), "target")
     )
 
 
-def status_profile(spark: SparkSession, root: str) -> DataFrame:
+def status_profile(spark: SparkSession, root: str, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Total, active and deleted rows of each migrated source table."""
-    return P.status_profile(read_tables(spark, root, ("school", "teacher", "parent", "student")))
+    return P.status_profile(_read(spark, root, ("school", "teacher", "parent", "student"), tables))
 
 
-def completeness_profile(spark: SparkSession, root: str) -> DataFrame:
+def completeness_profile(spark: SparkSession, root: str, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """How many active schools have a name, email and code."""
-    return P.completeness_profile(read_table(spark, root, "school"), ("schoolName", "email", "schoolCode"))
+    return P.completeness_profile(_read(spark, root, ("school",), tables)["school"], ("schoolName", "email", "schoolCode"))
 
 
-def fk_coverage(spark: SparkSession, root: str) -> DataFrame:
+def fk_coverage(spark: SparkSession, root: str, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Per role: active people, with a school id, with an active school, orphans."""
-    return P.fk_coverage(_people(spark, root), read_table(spark, root, "school"))
+    t = _read(spark, root, ("teacher", "parent", "student", "school"), tables)
+    return P.fk_coverage(_people(spark, root, t), t["school"])
 
 
-def volume_estimate(spark: SparkSession, root: str) -> DataFrame:
+def volume_estimate(spark: SparkSession, root: str, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Users to create: active teachers, parents and students, and their sum."""
-    return P.volume_estimate(_people(spark, root))
+    return P.volume_estimate(_people(spark, root, tables))
 
 
 def role_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -244,40 +254,41 @@ def role_distribution(spark: SparkSession, root: str) -> DataFrame:
     return P.role_distribution(read_table(spark, root, "target_users"))
 
 
-def role_counts(spark: SparkSession, root: str) -> DataFrame:
+def role_counts(spark: SparkSession, root: str, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Target users holding each of the three named roles."""
-    return P.role_counts(read_table(spark, root, "target_users"), ROLES)
+    return P.role_counts(_read(spark, root, ("target_users",), tables)["target_users"], ROLES)
 
 
-def table_set_diff(spark: SparkSession, root: str) -> DataFrame:
+def table_set_diff(spark: SparkSession, root: str, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Source-only, target-only and common tables with their counts."""
     return P.table_set_diff(
-        P.table_census(read_tables(spark, root, SOURCE_TABLES), "source"),
-        P.table_census(read_tables(spark, root, TARGET_TABLES), "target"),
+        P.table_census(_read(spark, root, SOURCE_TABLES, tables), "source"),
+        P.table_census(_read(spark, root, TARGET_TABLES, tables), "target"),
     )
 
 
-def readiness_report(spark: SparkSession, root: str) -> DataFrame:
+def readiness_report(spark: SparkSession, root: str, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The pre-migration profile as one long table: section, entity, metric, value."""
-    census = table_census(spark, root).select(
+    tables = _read(spark, root, SOURCE_TABLES + TARGET_TABLES, tables)
+    census = table_census(spark, root, tables).select(
         F.lit("census").alias("section"), F.concat(F.col("database"), F.lit("."), F.col("table_name")).alias("entity"),
         F.lit("row_count").alias("metric"), F.col("row_count").cast("double").alias("value"),
     )
-    status = status_profile(spark, root)
+    status = status_profile(spark, root, tables)
     status_rows = status.select(F.col("table_name").alias("entity"), F.explode(F.array(
         *[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in ("total", "active", "deleted")]
     )).alias("m")).select(F.lit("status").alias("section"), "entity", "m.metric", "m.value")
-    comp = completeness_profile(spark, root)
+    comp = completeness_profile(spark, root, tables)
     comp_rows = comp.select(F.explode(F.array(
         F.struct(F.concat(F.col("column_name"), F.lit("_present")).alias("metric"), F.col("present").cast("double").alias("value")),
         F.struct(F.concat(F.col("column_name"), F.lit("_pct")).alias("metric"), F.col("pct").alias("value")),
     )).alias("m")).select(F.lit("completeness").alias("section"), F.lit("school").alias("entity"), "m.metric", "m.value")
-    fk = fk_coverage(spark, root)
+    fk = fk_coverage(spark, root, tables)
     metrics = ("total", "with_school", "valid_school", "orphaned", "with_school_pct", "valid_school_pct")
     fk_rows = fk.select("entity", F.explode(F.array(
         *[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]
     )).alias("m")).select(F.lit("fk").alias("section"), "entity", "m.metric", "m.value")
-    vol = volume_estimate(spark, root).select(
+    vol = volume_estimate(spark, root, tables).select(
         F.lit("volume").alias("section"), "entity", F.lit("records").alias("metric"), F.col("records").cast("double").alias("value")
     )
     return census.unionByName(status_rows).unionByName(comp_rows).unionByName(fk_rows).unionByName(vol)
@@ -287,7 +298,8 @@ def dump_all(spark: SparkSession, root: str) -> DataFrame:
     """The dump: snapshot, sample insert scripts, census, table comparison
     and readiness report, listed in one manifest written last."""
     out = new_run_dir(spark, "dump_all")
-    sources = read_tables(spark, root, SOURCE_TABLES)
+    tables = _all(spark, root)
+    sources = {n: tables[n] for n in SOURCE_TABLES}
     snap = sinks.snapshot_export(spark, sources, f"{out}/snapshot")
     rows = []
     for r in snap.collect():  # one manifest row per table
@@ -298,11 +310,11 @@ def dump_all(spark: SparkSession, root: str) -> DataFrame:
             stmts = sinks.insert_script_export(sampled, r.table_name, f"{out}/inserts/{r.table_name}.sql")
             rows.append(("inserts", r.table_name, min(1000, int(r.row_count))))
             del stmts
-    census = table_census(spark, root)
+    census = table_census(spark, root, tables)
     census.write.mode("errorifexists").parquet(f"{out}/census")
-    diff = table_set_diff(spark, root)
+    diff = table_set_diff(spark, root, tables)
     diff.write.mode("errorifexists").parquet(f"{out}/diff")
-    ready = readiness_report(spark, root)
+    ready = readiness_report(spark, root, tables)
     ready.write.mode("errorifexists").parquet(f"{out}/readiness")
     counts = {
         k: spark.read.parquet(f"{out}/{k}").count() for k in ("census", "diff", "readiness")
@@ -314,27 +326,29 @@ def dump_all(spark: SparkSession, root: str) -> DataFrame:
 
 def status_check(spark: SparkSession, root: str) -> DataFrame:
     """Per entity source and target counts with progress, plus role counts."""
-    rec = reconcile_counts(spark, root).select(
+    tables = _read(spark, root, ("school", "teacher", "parent", "student", "target_users", "target_schools"), None)
+    rec = reconcile_counts(spark, root, tables=tables).select(
         F.lit("reconcile").alias("section"), F.col("entity").alias("name"), "source_count", "target_count", "progress"
     )
-    roles = role_counts(spark, root).select(
+    roles = role_counts(spark, root, tables).select(
         F.lit("roles").alias("section"), F.col("role").alias("name"), F.lit(None).cast("long").alias("source_count"),
         F.col("user_count").alias("target_count"), F.lit(None).cast("string").alias("progress"),
     )
     return rec.unionByName(roles)
 
 
-def reconcile_counts(spark: SparkSession, root: str, active_only: bool = True) -> DataFrame:
+def reconcile_counts(spark: SparkSession, root: str, active_only: bool = True, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Source and target counts side by side with progress and a match flag."""
+    t = _read(spark, root, ("school", "teacher", "parent", "student", "target_users", "target_schools"), tables)
     src = None
     for entity, name in (("schools", "school"), ("teachers", "teacher"), ("parents", "parent"), ("students", "student")):
-        df = read_table(spark, root, name)
+        df = t[name]
         if active_only:
             df = df.where(P.is_active())
         part = df.agg(F.count(F.lit(1)).alias("count")).select(F.lit(entity).alias("entity"), "count")
         src = part if src is None else src.unionByName(part)
-    users = read_table(spark, root, "target_users")
-    tgt = read_table(spark, root, "target_schools").agg(F.count(F.lit(1)).alias("count")).select(F.lit("schools").alias("entity"), "count")
+    users = t["target_users"]
+    tgt = t["target_schools"].agg(F.count(F.lit(1)).alias("count")).select(F.lit("schools").alias("entity"), "count")
     by_type = users.agg(*[F.count_if(F.col("type") == t).alias(t) for t in ROLES], F.count(F.lit(1)).alias("ALL"))
     tgt_rows = by_type.select(F.explode(F.array(
         F.struct(F.lit("teachers").alias("entity"), F.col("TEACHER").alias("count")),
