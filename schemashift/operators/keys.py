@@ -45,33 +45,28 @@ def dense_rank(
     One range shuffle sorts the rows; the sorted partitions are frozen with
     a reliable checkpoint. A row's position inside its partition is then the
     low part of ``monotonically_increasing_id`` (partition index in the high
-    bits, row index in the low 33 bits), and only the per-partition sizes
-    (one row per partition) are combined into offsets.
+    bits, row index in the low 33 bits). Only the row count of each
+    partition (one number per partition, so bounded by the partition count)
+    comes back to the driver, which turns them into the offsets every
+    partition adds to its positions.
     """
     spark = df.sparkSession
     shared_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
     frozen = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
-    located = (
-        frozen.withColumn("_dr_mid", F.monotonically_increasing_id())
-        .withColumn("_dr_part", F.shiftright(F.col("_dr_mid"), 33))
-        .withColumn("_dr_pos", F.col("_dr_mid") - F.shiftleft(F.col("_dr_part"), 33))
-        .drop("_dr_mid")
-    )
-    sizes = located.groupBy("_dr_part").agg(F.count(F.lit(1)).alias("_dr_size"))
-    offsets = sizes.select(
-        "_dr_part",
-        F.coalesce(
-            F.sum("_dr_size").over(Window.orderBy("_dr_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_dr_offset"),
-    )
-    # One offset row per partition: a size bound fixed by the partition count.
-    return (
-        located.join(F.broadcast(offsets), "_dr_part")
-        .withColumn(rank_col, (F.col("_dr_offset") + F.col("_dr_pos") + 1).cast("long"))
-        .drop("_dr_part", "_dr_pos", "_dr_offset")
-    )
+    sizes = {r["_p"]: r["_n"] for r in frozen.groupBy(F.spark_partition_id().alias("_p")).agg(F.count(F.lit(1)).alias("_n")).collect()}
+    offsets, running = [], 0
+    for part in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(part, 0)
+    if not offsets:
+        return frozen.withColumn(rank_col, F.lit(None).cast("long"))
+    mid = F.monotonically_increasing_id()
+    part = F.shiftright(mid, 33)
+    position = mid - F.shiftleft(part, 33)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), (part + 1).cast("int"))
+    return frozen.withColumn(rank_col, (offset + position + 1).cast("long"))
 
 
 def number_within(

@@ -66,7 +66,7 @@ class SchoolMigration:
         class_template_id: int = 1,
         exact_level_first: bool = True,
     ) -> None:
-        self.t = dict(tables)
+        self.t = tables
         self.as_of = ts(as_of)
         self.as_of_text = as_of
         self.student_age = student_age

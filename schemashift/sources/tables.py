@@ -7,7 +7,7 @@ column selections made later reach the scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,9 +26,34 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Read several tables of one database folder, keyed by table name."""
-    return {name: read_table(spark, root, name) for name in names}
+class Tables(Mapping[str, DataFrame]):
+    """Tables of one database folder, keyed by name, each read on first
+    use. Opening a Parquet table runs a small job that reads its footer, so
+    a job that never touches a table never pays for it."""
+
+    def __init__(self, spark: SparkSession, root: str, names: Iterable[str]) -> None:
+        self._spark = spark
+        self._root = root
+        self._names = tuple(names)
+        self._frames: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self._spark, self._root, name)
+        return self._frames[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def read_tables(spark: SparkSession, root: str, names: Iterable[str]) -> Tables:
+    """Several tables of one database folder, keyed by table name."""
+    return Tables(spark, root, names)
 
 
 def read_jdbc(
