@@ -698,6 +698,41 @@ GROUP BY ALL
 """
 
 
+# New ids: a loaded school is the target's highest school id plus its load
+# position; a user is the target's highest user id plus its load rank, and
+# its role row (teacher, parent, student) takes the load rank itself.
+_NEW_IDS_CTE = f"""
+lo AS ({LOAD_ORDER_SQL}),
+ns AS (SELECT id, (SELECT coalesce(max(id), 0) FROM target_schools) + load_pos AS sid FROM loaded),
+mu AS (SELECT coalesce(max(id), 0) AS m FROM target_users)
+"""
+
+BUILD_CROSSWALK_SQL = f"""
+WITH {SCHOOL_CHECKS_CTE}, {_ADMINS_CTE}, {_OUTCOMES_CTE}, {_NEW_IDS_CTE}
+SELECT 'school' AS entity, id AS source_id, sid::BIGINT AS target_id, sid::BIGINT AS school_id FROM ns
+UNION ALL
+SELECT 'school_admin', 'school_admin_' || f.id, ((SELECT m FROM mu) + lo.load_rank)::BIGINT, ns.sid::BIGINT
+FROM f JOIN ns ON ns.id = f.id JOIN lo ON lo.type = 'SCHOOL_ADMIN' AND lo.source_id = 'school_admin_' || f.id
+UNION ALL
+SELECT po.entity, po.source_id, ((SELECT m FROM mu) + lo.load_rank)::BIGINT, ns.sid::BIGINT
+FROM po JOIN ns ON ns.id = po.school_source_id JOIN lo ON lo.type = upper(po.entity) AND lo.source_id = po.source_id
+WHERE po.status = 'migrated'
+"""
+
+BRIDGE_LINKS_SQL = f"""
+WITH {SCHOOL_CHECKS_CTE}, {_OUTCOMES_CTE}, {_NEW_IDS_CTE}
+SELECT s.source_id AS student_source_id, s.parent_ref AS parent_source_id,
+  CASE WHEN p.source_id IS NOT NULL THEN 'linked' ELSE 'unresolved' END AS status,
+  (CASE WHEN p.source_id IS NOT NULL THEN ls.load_rank END)::BIGINT AS student_id,
+  lp.load_rank::BIGINT AS parent_id
+FROM po s
+LEFT JOIN po p ON p.entity = 'parent' AND p.status = 'migrated' AND p.source_id = s.parent_ref
+LEFT JOIN lo ls ON ls.type = 'STUDENT' AND ls.source_id = s.source_id
+LEFT JOIN lo lp ON p.source_id IS NOT NULL AND lp.type = 'PARENT' AND lp.source_id = p.source_id
+WHERE s.entity = 'student' AND s.status = 'migrated' AND s.parent_ref IS NOT NULL
+"""
+
+
 COLLISION_FREE_NOTE = "uniquify_email, uniquify_phone and collision_stats depend on iterative renaming and are checked by tests instead."
 
 
