@@ -733,6 +733,19 @@ WHERE s.entity = 'student' AND s.status = 'migrated' AND s.parent_ref IS NOT NUL
 """
 
 
+MIGRATE_SCHOOLS_SQL = f"""
+WITH {SCHOOL_CHECKS_CTE}, {_ADMINS_CTE}
+SELECT 'school' AS entity, id AS source_id, CASE WHEN error_count = 0 THEN 'migrated' ELSE 'invalid' END AS status FROM sv
+UNION ALL SELECT 'school_admin', 'school_admin_' || id, 'migrated' FROM f
+"""
+
+KEYED_UPDATE_SQL = f"""
+WITH {SCHOOL_CHECKS_CTE}, bm AS ({BEST_MATCH_SQL})
+SELECT l.id AS source_id, coalesce(bm.curriculum_id, 1)::BIGINT AS curriculum_id
+FROM loaded l LEFT JOIN bm ON bm.school_source_id = l.id
+"""
+
+
 COLLISION_FREE_NOTE = "uniquify_email, uniquify_phone and collision_stats depend on iterative renaming and are checked by tests instead."
 
 

@@ -18,7 +18,7 @@ import pytest
 
 from schemashift.operators import keys
 from schemashift.plans import jobs
-from schemashift.plans.reference_sql import LOAD_ORDER_SQL, UNIFY_PEOPLE_SQL, blank
+from schemashift.plans.reference_sql import LOAD_ORDER_SQL, MIGRATE_DRY_RUN_SQL, UNIFY_PEOPLE_SQL, blank
 from tests.reference import duck
 
 
@@ -106,6 +106,20 @@ def test_collision_stats_counts_distinct_clashed_values(spark, folder, people):
     assert [tuple(r) for r in got] == [(len(unified), len(email_clashes), len(phone_clashes))]
 
 
+def test_migrate_people_reports_the_final_contacts(spark, folder, people):
+    unified, held_emails, held_phones = people
+    emails = rename([(r[5], r[0], r[4]) for r in unified], held_emails, tag_email)
+    phones = rename([(r[5], r[0], r[3]) for r in unified], held_phones, suffix)
+    final = {(r[0].lower(), r[1]): (emails[r[5]], phones[r[5]]) for r in unified}
+    outcomes = duck(folder).execute(f"SELECT entity, source_id, status FROM ({MIGRATE_DRY_RUN_SQL}) WHERE entity <> 'school'").fetchall()
+    want = sorted(
+        (entity, source_id, status, *(final[(entity, source_id)] if status == "migrated" else (None, None)))
+        for entity, source_id, status in outcomes
+    )
+    got = sorted(tuple(r) for r in jobs.migrate_people(spark, folder).collect())
+    assert got == want
+
+
 @pytest.mark.parametrize("seed", [3, 17, 2024])
 def test_uniquify_random_second_order_clashes(spark, seed):
     # Made-up phone-like values chosen so that generated values ("55" + "1")
