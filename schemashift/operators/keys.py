@@ -17,6 +17,7 @@ Two building blocks carry the ordered work without ever moving all rows
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -146,7 +147,7 @@ def uniquify(
     held_col: str,
     render: Callable[[Column, Column], Column],
     out_col: str,
-    max_rounds: int = 64,
+    max_rounds: int | None = None,
 ) -> DataFrame:
     """Make ``value_col`` unique across ``rows`` and the ``held`` values.
 
@@ -155,8 +156,10 @@ def uniquify(
     number n > 0 becomes ``render(value, n)``. Held values and first holders
     always win: a rendered value that still clashes (with a held value, a
     kept value or an earlier rendered value) takes the next unused number
-    for its original value, until nothing clashes. NULL stays NULL. Adds
-    ``out_col`` and ``<out_col>_n`` (the number used).
+    for its original value, until nothing clashes. Moved numbers only grow
+    and the taken values are finite, so the rounds end; ``max_rounds`` only
+    bounds them when given. NULL stays NULL. Adds ``out_col`` and
+    ``<out_col>_n`` (the number used).
     """
     n_col = f"{out_col}_n"
     flagged = flag_in(rows, value_col, held, held_col, "_held")
@@ -172,7 +175,7 @@ def uniquify(
 
     state = rendered(state).checkpoint(eager=True)
     held_values = held.where(F.col(held_col).isNotNull()).select(F.col(held_col).alias("_v"))
-    for _ in range(max_rounds):
+    for _ in range(max_rounds) if max_rounds is not None else itertools.count():
         kept = state.where(F.col(n_col) == 0).select(F.col(out_col).alias("_v"))
         taken = held_values.unionByName(kept).distinct()
         generated = state.where(F.col(n_col) > 0)

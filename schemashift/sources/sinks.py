@@ -9,6 +9,7 @@ half a run.
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -64,7 +65,7 @@ def _first_violation(checks: Sequence[tuple[Column, str]]) -> Column:
     return out if out is not None else F.lit(None).cast("string")
 
 
-def check_constraints(rows: DataFrame, existing: DataFrame, spec: TableSpec, order_col: str, id_col: str = "source_id", max_rounds: int = 64) -> DataFrame:
+def check_constraints(rows: DataFrame, existing: DataFrame, spec: TableSpec, order_col: str, id_col: str = "source_id", max_rounds: int | None = None) -> DataFrame:
     """Decide which rows an insert in ``order_col`` order would accept.
 
     NOT NULL, enum and foreign-key rules are per row. A unique column
@@ -72,8 +73,10 @@ def check_constraints(rows: DataFrame, existing: DataFrame, spec: TableSpec, ord
     row; a NULL never clashes. Because acceptance depends on earlier
     acceptance, undecided rows are settled in rounds: a row is accepted once
     no earlier undecided or accepted row shares one of its unique values,
-    and rejected once an earlier accepted row does. Returns every row with
-    ``accepted`` and ``violation``.
+    and rejected once an earlier accepted row does. Every round settles at
+    least the earliest undecided row, so the rounds end; ``max_rounds``
+    only bounds them when given. Returns every row with ``accepted`` and
+    ``violation``.
     """
     checks: list[tuple[Column, str]] = [(F.col(c).isNull(), f"not_null:{c}") for c in spec.not_null]
     checks += [(~F.col(c).isin(*vals), f"enum:{c}") for c, vals in spec.enums.items()]
@@ -88,7 +91,7 @@ def check_constraints(rows: DataFrame, existing: DataFrame, spec: TableSpec, ord
         "_state", F.when(F.col("violation").isNotNull(), F.lit("rejected")).otherwise(F.lit("open"))
     )
     state = state.drop(*[c for c in state.columns if c.startswith("_fk") or c.startswith("_ex")]).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    for _ in range(max_rounds) if max_rounds is not None else itertools.count():
         # Per unique value: the first open and the first accepted position.
         # Aggregates combine partially per task, so a value held by a third
         # of the rows does not pile up in one task; the joins back bring one

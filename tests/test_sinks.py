@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from schemashift.sources import sinks
@@ -67,3 +69,39 @@ def test_insert_statement_literals(spark):
         'INSERT INTO "School" ("id", "name", "motto", "active", "n", "at") VALUES '
         "('s1', 'O''Brien Academy', NULL, TRUE, 3, TIMESTAMP '2024-01-02 03:04:05.000006');"
     )
+
+
+def _accept_in_order(rows, existing, not_null, unique):
+    """Plain insert loop: a row lands when its required values are present
+    and none of its unique values is already in the table."""
+    taken = {c: {e[c] for e in existing if e[c] is not None} for c in unique}
+    out = {}
+    for r in sorted(rows, key=lambda r: r["pos"]):
+        ok = all(r[c] is not None for c in not_null) and not any(r[c] is not None and r[c] in taken[c] for c in unique)
+        if ok:
+            for c in unique:
+                if r[c] is not None:
+                    taken[c].add(r[c])
+        out[r["source_id"]] = ok
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 7, 99])
+def test_constraint_checks_match_a_plain_insert_loop(spark, seed):
+    # Made-up addresses and codes drawn from small pools, so that unique
+    # values clash often and acceptance chains run long.
+    rng = random.Random(seed)
+    emails = [f"e{i}@x.org" for i in range(12)] + [None]
+    codes = [f"K{i}" for i in range(12)] + [None]
+    rows = [
+        {"source_id": f"s{i}", "pos": p, "email": rng.choice(emails), "code": rng.choice(codes)}
+        for i, p in enumerate(rng.sample(range(1, 10_000), 250))
+    ]
+    existing = [{"email": e, "code": c} for e, c in zip(rng.sample(emails[:-1], 3), rng.sample(codes[:-1], 3))]
+    df = spark.createDataFrame([(r["source_id"], r["pos"], r["email"], r["code"]) for r in rows], "source_id string, pos int, email string, code string")
+    ex = spark.createDataFrame([(e["email"], e["code"]) for e in existing], "email string, code string")
+    spec = sinks.TableSpec(name="t", not_null=("email",), unique=("email", "code"))
+    checked = sinks.check_constraints(df.repartition(4), ex, spec, "pos")
+    got = {r.source_id: r.accepted for r in checked.collect()}
+    assert got == _accept_in_order(rows, existing, ("email",), ("email", "code"))
+    assert all((r.violation is None) == r.accepted for r in checked.collect())
