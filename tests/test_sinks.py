@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from schemashift.plans import jobs
+from schemashift.plans.reference_sql import PROJECT_SCHOOLS_SQL
 from schemashift.sources import sinks
+from tests.reference import duck
 
 
 def test_constrained_append_settles_chains(spark):
@@ -105,3 +109,24 @@ def test_constraint_checks_match_a_plain_insert_loop(spark, seed):
     got = {r.source_id: r.accepted for r in checked.collect()}
     assert got == _accept_in_order(rows, existing, ("email",), ("email", "code"))
     assert all((r.violation is None) == r.accepted for r in checked.collect())
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_school_append_matches_a_plain_insert_loop(spark, data_root, name):
+    folder = os.path.join(data_root, name)
+    con = duck(folder)
+    cols = ["source_id", "name", "email", "phone_number", "government_code", "type", "country", "address", "curriculum_id", "created_at"]
+    schools = [dict(zip(cols, r)) for r in con.execute(f"SELECT {', '.join(cols)} FROM ({PROJECT_SCHOOLS_SQL})").fetchall()]
+    order = sorted(schools, key=lambda r: (r["created_at"] is None, r["created_at"] or 0, r["source_id"]))
+    curricula = {r[0] for r in con.execute("SELECT id FROM target_curriculums").fetchall()}
+    existing = [{"email": e, "government_code": c} for e, c in con.execute("SELECT email, government_code FROM target_schools").fetchall()]
+    rows = []
+    for pos, r in enumerate(order):
+        allowed = r["type"] in ("PRIVATE", "PUBLIC", "INTERNATIONAL") and r["curriculum_id"] in curricula
+        # A row that breaks a per-row rule is given a NULL name so the plain
+        # loop rejects it through its required-field check.
+        rows.append({**r, "pos": pos, "name": r["name"] if allowed else None})
+    required = ("name", "email", "phone_number", "government_code", "type", "country", "address")
+    want = _accept_in_order(rows, existing, required, ("email", "government_code"))
+    got = {r.source_id: r.accepted for r in jobs.constrained_append(spark, folder).collect()}
+    assert got == want
