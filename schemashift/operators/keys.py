@@ -148,6 +148,7 @@ def uniquify(
     render: Callable[[Column, Column], Column],
     out_col: str,
     max_rounds: int | None = None,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Make ``value_col`` unique across ``rows`` and the ``held`` values.
 
@@ -160,12 +161,24 @@ def uniquify(
     and the taken values are finite, so the rounds end; ``max_rounds`` only
     bounds them when given. NULL stays NULL. Adds ``out_col`` and
     ``<out_col>_n`` (the number used).
+
+    ``scope`` columns (present in ``rows`` and ``held``) split the values
+    into separate name spaces that are renamed side by side in the same
+    shuffles, e.g. emails and phones stacked with a ``kind`` column. A row
+    is identified by its scope and ``rank_col``.
     """
     n_col = f"{out_col}_n"
-    flagged = flag_in(rows, value_col, held, held_col, "_held")
-    numbered = number_within(flagged, [value_col], rank_col, "_n0")
+    scope = list(scope)
+    ident = [*scope, rank_col]
+    held_values = held.where(F.col(held_col).isNotNull()).select(*scope, F.col(held_col).alias(value_col)).distinct()
+    present = rows.where(F.col(value_col).isNotNull())
+    # Rows without a value skip the join (they would all meet in one task).
+    flagged = present.join(held_values.withColumn("_held", F.lit(True)), [*scope, value_col], "left").unionByName(
+        rows.where(F.col(value_col).isNull()), allowMissingColumns=True
+    )
+    numbered = number_within(flagged, [*scope, value_col], rank_col, "_n0")
     state = numbered.withColumn(
-        n_col, F.when(F.col(value_col).isNotNull(), F.col("_n0") + F.col("_held").cast("long"))
+        n_col, F.when(F.col(value_col).isNotNull(), F.col("_n0") + F.coalesce(F.col("_held"), F.lit(False)).cast("long"))
     ).drop("_n0", "_held")
 
     def rendered(df: DataFrame) -> DataFrame:
@@ -174,16 +187,16 @@ def uniquify(
         return df.withColumn(out_col, F.when(n == 0, v).when(n > 0, render(v, n)))
 
     state = rendered(state).checkpoint(eager=True)
-    held_values = held.where(F.col(held_col).isNotNull()).select(F.col(held_col).alias("_v"))
+    taken_held = held_values.withColumnRenamed(value_col, out_col)
     for _ in range(max_rounds) if max_rounds is not None else itertools.count():
-        kept = state.where(F.col(n_col) == 0).select(F.col(out_col).alias("_v"))
-        taken = held_values.unionByName(kept).distinct()
+        kept = state.where(F.col(n_col) == 0).select(*scope, out_col)
+        taken = taken_held.unionByName(kept).distinct()
         generated = state.where(F.col(n_col) > 0)
-        hit_taken = generated.join(taken, F.col(out_col) == F.col("_v"), "left_semi").select(rank_col)
+        hit_taken = generated.join(taken, [*scope, out_col], "left_semi").select(*ident)
         later_copy = (
-            generated.withColumn("_k", F.row_number().over(Window.partitionBy(out_col).orderBy(rank_col)))
+            generated.withColumn("_k", F.row_number().over(Window.partitionBy(*scope, out_col).orderBy(rank_col)))
             .where(F.col("_k") > 1)
-            .select(rank_col)
+            .select(*ident)
         )
         # Clashes are rare: the check stops at the first one found, and
         # only a round that has some computes them again (from the frozen
@@ -191,15 +204,15 @@ def uniquify(
         clashes = hit_taken.unionByName(later_copy).distinct()
         if clashes.isEmpty():
             return state
-        top = state.groupBy(value_col).agg(F.max(n_col).alias("_top"))
+        top = state.groupBy(*scope, value_col).agg(F.max(n_col).alias("_top"))
         moved = (
-            state.join(clashes, rank_col, "left_semi")
-            .join(top, value_col)
-            .withColumn("_k", F.row_number().over(Window.partitionBy(value_col).orderBy(rank_col)))
-            .select(rank_col, (F.col("_top") + F.col("_k")).alias("_new_n"))
+            state.join(clashes, ident, "left_semi")
+            .join(top, [*scope, value_col])
+            .withColumn("_k", F.row_number().over(Window.partitionBy(*scope, value_col).orderBy(rank_col)))
+            .select(*ident, (F.col("_top") + F.col("_k")).alias("_new_n"))
         )
         state = (
-            state.join(moved, rank_col, "left")
+            state.join(moved, ident, "left")
             .withColumn(n_col, F.coalesce(F.col("_new_n"), F.col(n_col)))
             .drop("_new_n", out_col)
         )

@@ -492,18 +492,35 @@ class SchoolMigration:
         """People in load order with ``email_final`` and ``phone_final``,
         unique together with the target's users.
 
-        The renaming rounds run on a narrow frame (rank, type and the two
-        values) of the people who have a contact at all, so their shuffles
-        and checkpoints carry four columns and skip the students, who have
-        none. The final values are joined back by rank once."""
+        Emails and phones are stacked into one narrow frame (rank, type,
+        kind, value) of the contacts people actually have, and renamed in
+        one pass with the kind as a separate name space: the rounds that
+        settle clashes shuffle and checkpoint four columns, skip students
+        (who have no contacts) and run once for both kinds. The final values
+        are folded back to one row per person and joined back by rank."""
         users = self.t["target_users"]
         ranked = self.load_order.withColumn("_email_v", F.when(~C.is_blank(F.col("email")), F.col("email")))
-        contacts = ranked.select("load_rank", "type", "_email_v", "phone_number").where(
-            F.col("_email_v").isNotNull() | F.col("phone_number").isNotNull()
+
+        def stacked(df: DataFrame, email: str, phone: str, *keep: str) -> DataFrame:
+            kinds = F.array(
+                F.struct(F.lit("email").alias("kind"), F.col(email).alias("value")),
+                F.struct(F.lit("phone").alias("kind"), F.col(phone).alias("value")),
+            )
+            return df.select(*keep, F.explode(kinds).alias("_c")).select(*keep, "_c.kind", "_c.value").where(F.col("value").isNotNull())
+
+        contacts = stacked(ranked, "_email_v", "phone_number", "load_rank", "type")
+        held = stacked(users, "email", "phone_number")
+        email_tag = K.email_tagger("type")
+
+        def render(v: Column, n: Column) -> Column:
+            return F.when(F.col("kind") == "email", email_tag(v, n)).otherwise(K.counter_suffix(v, n))
+
+        renamed = K.uniquify(contacts, "value", "load_rank", held, "value", render, "final", scope=["kind"])
+        finals = renamed.groupBy("load_rank").agg(
+            F.max(F.when(F.col("kind") == "email", F.col("final"))).alias("email_final"),
+            F.max(F.when(F.col("kind") == "phone", F.col("final"))).alias("phone_final"),
         )
-        emails = K.uniquify(contacts, "_email_v", "load_rank", users, "email", K.email_tagger("type"), "email_final")
-        both = K.uniquify(emails, "phone_number", "load_rank", users, "phone_number", K.counter_suffix, "phone_final")
-        return ranked.join(both.select("load_rank", "email_final", "phone_final"), "load_rank", "left")
+        return ranked.join(finals, "load_rank", "left")
 
     @cached_property
     def student_clashes(self) -> DataFrame:
