@@ -189,16 +189,12 @@ def sample_rows(tables: Mapping[str, DataFrame], n: int = 1000, key: str = "id")
     merged, so no table is sorted as a whole."""
     parts = []
     for name, df in tables.items():
-        total = df.agg(F.count(F.lit(1)).alias("table_rows"))
+        total = df.agg(F.count(F.lit(1))).scalar()
         top = df.select(F.col(key).alias("row_key")).orderBy(F.asc_nulls_last("row_key")).limit(n)
         # At most n rows reach this window.
         positioned = top.withColumn("position", F.row_number().over(Window.orderBy(F.asc_nulls_last("row_key"))))
         parts.append(
-            positioned.withColumn("_one", F.lit(1))
-            .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-            .select(
-                F.lit(name).alias("table_name"), "position", F.col("row_key").cast("string"), F.col("table_rows").cast("long")
-            )
+            positioned.select(F.lit(name).alias("table_name"), "position", F.col("row_key").cast("string"), total.cast("long").alias("table_rows"))
         )
     return _union_all(parts)
 

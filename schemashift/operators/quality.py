@@ -192,7 +192,5 @@ def issue_sample(issues: DataFrame, order: Sequence[str | Column], k: int = 10)
 
 def preflight_verdict(issue_counts: DataFrame) -> DataFrame:
     """Attach ``verdict``: stop if any row is an error, else go."""
-    verdict = issue_counts.agg(F.max((F.col("severity") == "error").cast("int")).alias("_stop")).select(
-        F.when(F.coalesce(F.col("_stop"), F.lit(0)) == 1, "stop").otherwise("go").alias("verdict"), F.lit(1).alias("_one")
-    )
-    return issue_counts.withColumn("_one", F.lit(1)).join(F.broadcast(verdict), "_one").drop("_one")
+    stop = issue_counts.agg(F.max((F.col("severity") == "error").cast("int"))).scalar()
+    return issue_counts.withColumn("verdict", F.when(F.coalesce(stop, F.lit(0)) == 1, "stop").otherwise("go"))

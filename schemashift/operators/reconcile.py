@@ -52,10 +52,11 @@ def step_stats(outcomes: DataFrame, entities: Sequence[str], admins: DataFrame,
         F.count_if(F.col("status") == "invalid").alias("invalid"),
         F.count_if(F.col("status") == "failed").alias("failed"),
     )
-    n_admins = admins.agg(F.count(F.lit(1)).alias("_a")).select(F.lit(admin_entity).alias("entity"), "_a")
-    n_links = links.agg(F.count(F.lit(1)).alias("_l")).select(F.lit(link_entity).alias("entity"), "_l")
+    # Two totals, each a scalar subquery read as a constant.
+    n_admins = admins.agg(F.count(F.lit(1))).scalar()
+    n_links = links.agg(F.count(F.lit(1))).scalar()
     # The entity list is a parameter of a handful of names.
-    joined = F.broadcast(wanted).join(per, "entity", "left").join(n_admins, "entity", "left").join(n_links, "entity", "left")
+    joined = F.broadcast(wanted).join(per, "entity", "left")
     m, i, f = (F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("migrated", "invalid", "failed"))
     return joined.orderBy("_pos").select(
         "entity",
@@ -63,8 +64,8 @@ def step_stats(outcomes: DataFrame, entities: Sequence[str], admins: DataFrame,
         i.alias("invalid"),
         f.alias("failed"),
         (m + i + f).alias("total"),
-        F.coalesce(F.col("_a"), F.lit(0)).cast("long").alias("admins"),
-        F.coalesce(F.col("_l"), F.lit(0)).cast("long").alias("links"),
+        F.when(F.col("entity") == admin_entity, n_admins).otherwise(F.lit(0)).cast("long").alias("admins"),
+        F.when(F.col("entity") == link_entity, n_links).otherwise(F.lit(0)).cast("long").alias("links"),
         F.coalesce(pct(m, m + f), F.lit(0.0)).alias("success_rate"),
     )
 

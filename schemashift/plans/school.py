@@ -46,9 +46,10 @@ def _null(dtype: str) -> Column:
     return F.lit(None).cast(dtype)
 
 
-def _one_row_join(df: DataFrame, single: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row frame to every row."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(single.withColumn("_one", F.lit(1))), "_one").drop("_one")
+def _highest_id(table: DataFrame) -> Column:
+    """The table's highest ``id`` (0 when empty) as a scalar subquery:
+    computed once, then read as a constant by every row, with no join."""
+    return table.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
 
 
 class SchoolMigration:
@@ -213,8 +214,7 @@ class SchoolMigration:
     @cached_property
     def assign_surrogate_keys(self) -> DataFrame:
         """Loaded schools with ``id`` = the target's highest id + load position."""
-        top = self.t["target_schools"].agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_max_id"))
-        return _one_row_join(self.school_rank, top).withColumn("id", (F.col("_max_id") + F.col("load_pos")).cast("long")).drop("_max_id")
+        return self.school_rank.withColumn("id", (_highest_id(self.t["target_schools"]) + F.col("load_pos")).cast("long"))
 
     @cached_property
     def uniquify_by_id(self) -> DataFrame:
@@ -535,13 +535,12 @@ class SchoolMigration:
     def people(self) -> DataFrame:
         """Unified people with final contacts, ``migrated`` (admission
         clashes fail) and the new user id (target's highest id + rank)."""
-        top = self.t["target_users"].agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_max_id"))
         clashes = self.student_clashes.select("source_id", F.lit(True).alias("_clash"))
         df = self.unique_contacts.join(clashes, "source_id", "left")
         df = df.withColumn("migrated", ~(F.coalesce(F.col("_clash"), F.lit(False)) & (F.col("type") == "STUDENT"))).drop("_clash")
         # Frozen once: users, role rows, classes, links and the crosswalk all
         # read it, and a reliable checkpoint survives lost executors.
-        return _one_row_join(df, top).withColumn("user_id", F.col("_max_id") + F.col("load_rank")).drop("_max_id").checkpoint(eager=True)
+        return df.withColumn("user_id", _highest_id(self.t["target_users"]) + F.col("load_rank")).checkpoint(eager=True)
 
     # ------------------------------------------------------------ outcomes
 
@@ -663,10 +662,9 @@ class SchoolMigration:
     def academic_years(self) -> DataFrame:
         """New ``academic_years`` rows with ids after the target's highest."""
         created = self.ensure_academic_years.where(F.col("created"))
-        top = self.t["target_academic_years"].agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_max_id"))
         ranked = K.dense_rank(created, [F.col("school_id").asc()], "_pos")
-        return _one_row_join(ranked, top).select(
-            (F.col("_max_id") + F.col("_pos")).alias("id"), "name", "start_date", "end_date", "school_id", "is_active", "school_ref"
+        return ranked.select(
+            (_highest_id(self.t["target_academic_years"]) + F.col("_pos")).alias("id"), "name", "start_date", "end_date", "school_id", "is_active", "school_ref"
         )
 
     @cached_property

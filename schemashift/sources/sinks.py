@@ -149,12 +149,8 @@ def constrained_append(
     checked = check_constraints(rows, existing, spec, order_col, id_col)
     accepted = checked.where(F.col("accepted"))
     ranked = K.dense_rank(accepted, [F.col(order_col).asc()], "_pos")
-    top = existing.agg(F.coalesce(F.max(spec.key), F.lit(0)).cast("long").alias("_max"))
-    new_rows = (
-        ranked.withColumn("_one", F.lit(1))
-        .join(F.broadcast(top.withColumn("_one", F.lit(1))), "_one")
-        .withColumn(spec.key, (F.col("_max") + F.col("_pos")).cast("long"))
-    )
+    top = existing.agg(F.coalesce(F.max(spec.key), F.lit(0)).cast("long")).scalar()
+    new_rows = ranked.withColumn(spec.key, (top + F.col("_pos")).cast("long"))
     columns = existing.columns
     existing.write.mode("errorifexists").parquet(out_path)
     new_rows.select(*[F.col(c).cast(existing.schema[c].dataType) if c in new_rows.columns else F.lit(None).cast(existing.schema[c].dataType).alias(c) for c in columns]).write.mode("append").parquet(out_path)
