@@ -475,56 +475,83 @@ def crosswalk_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def project_schools(spark: SparkSession, root: str) -> DataFrame:
+    """Each loadable (error-free) school in the target school shape: cleaned
+    values, the default curriculum and grade system, country and county
+    defaults."""
     return _plan(spark, root).project_schools
 
 
 def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """New school ids: the target's highest school id plus each loaded
+    school's position in load order (CreatedAt, then id)."""
     return _plan(spark, root).assign_surrogate_keys.select("source_id", "id")
 
 
 def uniquify_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded schools' final email and code: a value the target or an earlier
+    school already holds is tagged with the school's old id."""
     return _plan(spark, root).uniquify_by_id.select("source_id", "email_final", "government_code_final")
 
 
 def derive_admins(spark: SparkSession, root: str) -> DataFrame:
+    """One admin user per loaded school with an email and a password, named
+    after the school's first word."""
     return _plan(spark, root).derive_admins.select(
         "source_id", "school_source_id", "first_name", "last_name", "type", "email", "password", "phone_number", "is_main", "position"
     )
 
 
 def uniquify_admin_email(spark: SparkSession, root: str) -> DataFrame:
+    """Each admin's email: the school address, else an admin-tagged address,
+    else that tag with the run's time stamp."""
     return _plan(spark, root).derive_admins.select("source_id", F.col("email").alias("email_final"))
 
 
 def project_users(spark: SparkSession, root: str) -> DataFrame:
+    """Every active teacher, parent and student in the shared user shape,
+    before clash renaming; phones reduced to digits."""
     return _plan(spark, root).project_users
 
 
 def project_teachers(spark: SparkSession, root: str) -> DataFrame:
+    """Teacher role rows for active teachers of loaded schools: subjects
+    flattened, employment dates imputed."""
     return _plan(spark, root).project_teachers.drop("school_id")
 
 
 def project_parents(spark: SparkSession, root: str) -> DataFrame:
+    """Parent role rows for active parents of loaded schools, with the
+    relationship classified."""
     return _plan(spark, root).project_parents.drop("school_id")
 
 
 def project_students(spark: SparkSession, root: str) -> DataFrame:
+    """Student role rows for loadable students: class name, normalised
+    gender, imputed birth and enrolment dates."""
     return _plan(spark, root).project_students.drop("school_id", "parent_source_id")
 
 
 def unify_people(spark: SparkSession, root: str) -> DataFrame:
+    """Admins, teachers, parents and students of loaded schools stacked into
+    one user population; nobody is merged."""
     return _plan(spark, root).unify_people.select("type", "source_id", "school_source_id", "first_name", "last_name", "email", "phone_number")
 
 
 def load_order(spark: SparkSession, root: str) -> DataFrame:
+    """One total load order over all users to create (admins, teachers,
+    parents, students), independent of partitioning."""
     return _plan(spark, root).load_order.select("type", "source_id", "load_rank")
 
 
 def uniquify_email(spark: SparkSession, root: str) -> DataFrame:
+    """Final user emails, unique together with the target's users: later
+    holders get local+<role><n>@domain."""
     return _plan(spark, root).unique_contacts.select("type", "source_id", "email", "email_final")
 
 
 def uniquify_phone(spark: SparkSession, root: str) -> DataFrame:
+    """Final user phones (digits), unique together with the target's users:
+    later holders get a counter appended."""
     return _plan(spark, root).unique_contacts.select("type", "source_id", "phone_number", "phone_final")
 
 
@@ -537,6 +564,8 @@ def exists_in_target(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remap_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    """Each active person's old school id swapped for the new one; a missing
+    id and an unmigrated school are told apart."""
     return _plan(spark, root).remap_foreign_key
 
 
@@ -571,14 +600,20 @@ def seed_reference_data(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ensure_academic_years(spark: SparkSession, root: str) -> DataFrame:
+    """An active academic year for every loaded school: the oldest active one
+    it has, else a new one for the run's year."""
     return _plan(spark, root).ensure_academic_years.select("school_ref", "name", "start_date", "end_date", "is_active", "created")
 
 
 def derive_classes(spark: SparkSession, root: str) -> DataFrame:
+    """One class per loaded school and old class id, with the number of
+    migrated students placed in it and its academic year."""
     return _plan(spark, root).derive_classes.select("school_source_id", "class_name", "class_template_id", "students", "academic_year")
 
 
 def active_curricula(spark: SparkSession, root: str) -> DataFrame:
+    """Active curricula a school can be assigned, with their grade system, by
+    name."""
     return D.active_curricula(read_table(spark, root, "target_curriculums"))
 
 
