@@ -139,6 +139,19 @@ def exists_in_target(values: DataFrame, value_col: str, target: DataFrame, targe
     return flag_in(distinct, "value", target, target_col, "in_target")
 
 
+def flag_held(rows: DataFrame, value_col: str, held: DataFrame, held_col: str, out_col: str, scope: Sequence[str] = ()) -> DataFrame:
+    """Add a boolean ``out_col``: does ``held`` hold this row's value within
+    the same ``scope`` columns? NULL never matches, and rows without a
+    value skip the join (in a shuffled join they would all meet in one
+    task)."""
+    scope = list(scope)
+    values = held.where(F.col(held_col).isNotNull()).select(*scope, F.col(held_col).alias(value_col)).distinct()
+    present = rows.where(F.col(value_col).isNotNull())
+    joined = present.join(values.withColumn("_hit", F.lit(True)), [*scope, value_col], "left")
+    out = joined.unionByName(rows.where(F.col(value_col).isNull()), allowMissingColumns=True)
+    return out.withColumn(out_col, F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
+
+
 def uniquify(
     rows: DataFrame,
     value_col: str,
@@ -170,15 +183,10 @@ def uniquify(
     n_col = f"{out_col}_n"
     scope = list(scope)
     ident = [*scope, rank_col]
-    held_values = held.where(F.col(held_col).isNotNull()).select(*scope, F.col(held_col).alias(value_col)).distinct()
-    present = rows.where(F.col(value_col).isNotNull())
-    # Rows without a value skip the join (they would all meet in one task).
-    flagged = present.join(held_values.withColumn("_held", F.lit(True)), [*scope, value_col], "left").unionByName(
-        rows.where(F.col(value_col).isNull()), allowMissingColumns=True
-    )
+    flagged = flag_held(rows, value_col, held, held_col, "_held", scope)
     numbered = number_within(flagged, [*scope, value_col], rank_col, "_n0")
     state = numbered.withColumn(
-        n_col, F.when(F.col(value_col).isNotNull(), F.col("_n0") + F.coalesce(F.col("_held"), F.lit(False)).cast("long"))
+        n_col, F.when(F.col(value_col).isNotNull(), F.col("_n0") + F.col("_held").cast("long"))
     ).drop("_n0", "_held")
 
     def rendered(df: DataFrame) -> DataFrame:
@@ -187,7 +195,7 @@ def uniquify(
         return df.withColumn(out_col, F.when(n == 0, v).when(n > 0, render(v, n)))
 
     state = rendered(state).checkpoint(eager=True)
-    taken_held = held_values.withColumnRenamed(value_col, out_col)
+    taken_held = held.where(F.col(held_col).isNotNull()).select(*scope, F.col(held_col).alias(out_col)).distinct()
     for _ in range(max_rounds) if max_rounds is not None else itertools.count():
         kept = state.where(F.col(n_col) == 0).select(*scope, out_col)
         taken = taken_held.unionByName(kept).distinct()
@@ -238,11 +246,14 @@ def rename_later_holders(
     held_col: str,
     render: Callable[[Column], Column],
     out_col: str,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """Keep a value for its first holder unless ``held`` has it; every
-    other holder gets ``render(value)`` (a per-row tag such as its id)."""
-    flagged = flag_in(rows, value_col, held, held_col, "_held")
-    numbered = number_within(flagged, [value_col], rank_col, "_n")
+    other holder gets ``render(value)`` (a per-row tag such as its id).
+    ``scope`` columns split the values into separate name spaces renamed
+    side by side, as in ``uniquify``."""
+    flagged = flag_held(rows, value_col, held, held_col, "_held", scope)
+    numbered = number_within(flagged, [*scope, value_col], rank_col, "_n")
     v = F.col(value_col)
     clash = F.col("_held") | (F.col("_n") > 0)
     return numbered.withColumn(out_col, F.when(v.isNull(), v).when(clash, render(v)).otherwise(v)).drop("_held", "_n")

@@ -222,14 +222,27 @@ class SchoolMigration:
         a value already in the target or held by an earlier school gets the
         school's old id as a tag."""
         base = self.assign_surrogate_keys
-        tgt = self.t["target_schools"]
         sid = F.col("source_id")
-        step = K.rename_later_holders(
-            base, "email", "load_pos", tgt, "email", lambda v: C.tag_address(v, F.concat(F.lit("+school"), sid)), "email_final"
+
+        def stacked(df: DataFrame, *keep: str) -> DataFrame:
+            kinds = F.array(
+                F.struct(F.lit("email").alias("kind"), F.col("email").alias("value")),
+                F.struct(F.lit("code").alias("kind"), F.col("government_code").alias("value")),
+            )
+            return df.select(*keep, F.explode(kinds).alias("_c")).select(*keep, "_c.kind", "_c.value").where(F.col("value").isNotNull())
+
+        def render(v: Column) -> Column:
+            return F.when(F.col("kind") == "email", C.tag_address(v, F.concat(F.lit("+school"), sid))).otherwise(F.concat(v, F.lit("_"), sid))
+
+        # Emails and codes are renamed side by side, each its own name space.
+        renamed = K.rename_later_holders(
+            stacked(base, "load_pos", "source_id"), "value", "load_pos", stacked(self.t["target_schools"]), "value", render, "final", scope=["kind"]
         )
-        return K.rename_later_holders(
-            step, "government_code", "load_pos", tgt, "government_code", lambda v: F.concat(v, F.lit("_"), sid), "government_code_final"
+        finals = renamed.groupBy("load_pos").agg(
+            F.max(F.when(F.col("kind") == "email", F.col("final"))).alias("email_final"),
+            F.max(F.when(F.col("kind") == "code", F.col("final"))).alias("government_code_final"),
         )
+        return base.join(finals, "load_pos", "left")
 
     @cached_property
     def loaded_schools(self) -> DataFrame:
