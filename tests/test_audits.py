@@ -1,11 +1,17 @@
 """Audits, seeds and run statistics on small hand-built frames with planted
-faults, empty inputs and repeated rows."""
+faults, empty inputs and repeated rows; the issue sample against a plain
+sort of every issue."""
 
 from __future__ import annotations
 
+import os
+
+from pyspark.sql import functions as F
+
 from schemashift.operators import dimensions as D
 from schemashift.operators import quality as Q
 from schemashift.operators import reconcile as R
+from schemashift.plans import jobs
 
 CROSSWALK = "entity string, source_id string, target_id long, school_id long"
 
@@ -86,3 +92,17 @@ def test_step_stats_and_verdict_on_empty_and_mixed_outcomes(spark):
     assert stats["student"] == (0, 1, 0, 1, 0, 1, 0.0)
     verdict = R.run_verdict(R.step_stats(outcomes, entities, admins, links)).collect()
     assert [tuple(r) for r in verdict] == [(2, 1, False)]
+
+
+def test_issue_sample_is_the_first_issues_of_each_severity(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    plan = jobs._plan(spark, folder)
+    created = plan.active_schools.select(F.col("id").alias("source_id"), F.col("CreatedAt").alias("created"))
+    issues = plan.school_issues.join(created, "source_id").collect()
+    want = []
+    for severity in ("error", "warning"):
+        mine = [r for r in issues if r.severity == severity]
+        mine.sort(key=lambda r: (r.created is None, r.created or 0, r.source_id, r.rule_pos))
+        want += [(severity, k + 1, r.source_id, r.rule) for k, r in enumerate(mine[:10])]
+    got = sorted((r.severity, r.sample_rank, r.source_id, r.rule) for r in jobs.issue_sample(spark, folder).collect())
+    assert got == sorted(want)
