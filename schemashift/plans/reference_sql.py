@@ -751,6 +751,13 @@ FROM loaded l LEFT JOIN bm ON bm.school_source_id = l.id
 CROSSWALK_AUDIT_SQL = "SELECT NULL::VARCHAR AS entity, NULL::VARCHAR AS severity, NULL::BIGINT AS issue_count WHERE false"
 
 
+# Projected parents appended at once to an empty parents table.
+BULK_APPEND_SQL = f"""
+SELECT 'parents' AS table_name, 0::BIGINT AS rows_before, count(*)::BIGINT AS rows_appended, count(*)::BIGINT AS rows_after
+FROM ({PROJECT_PARENTS_SQL})
+"""
+
+
 COLLISION_FREE_NOTE = "uniquify_email, uniquify_phone and collision_stats depend on iterative renaming and are checked by tests instead."
 
 

@@ -162,12 +162,15 @@ def bulk_append(spark: SparkSession, rows: DataFrame, path: str, table_name: str
     rows means no write. Returns table_name, rows_before, rows_appended,
     rows_after."""
     before = spark.read.parquet(path).count() if path_exists(spark, path) else 0
-    appended = rows.count()
-    if appended > 0:
+    # The rows are computed once, by the write; the emptiness check stops at
+    # the first row and the counts come from the written files.
+    if rows.isEmpty():
+        after = before
+    else:
         rows.write.mode("append").parquet(path)
-    after = spark.read.parquet(path).count() if path_exists(spark, path) else 0
+        after = spark.read.parquet(path).count()
     return spark.createDataFrame(
-        [(table_name, before, appended, after)], "table_name string, rows_before long, rows_appended long, rows_after long"
+        [(table_name, before, after - before, after)], "table_name string, rows_before long, rows_appended long, rows_after long"
     )
 
 
