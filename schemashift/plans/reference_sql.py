@@ -758,6 +758,19 @@ FROM ({PROJECT_PARENTS_SQL})
 """
 
 
+# The dump's manifest: data and schema of every source table, insert scripts
+# for the first 1,000 rows of each non-empty one, and three report tables.
+DUMP_ALL_SQL = f"""
+WITH c AS ({" UNION ALL ".join(f"SELECT '{t}' AS t, count(*) AS n FROM {t}" for t in SOURCE)})
+SELECT 'data' AS kind, t AS table_name, n::BIGINT AS rows FROM c
+UNION ALL SELECT 'schema', t, 0 FROM c
+UNION ALL SELECT 'inserts', t, least(1000, n) FROM c WHERE n > 0
+UNION ALL SELECT 'census', '*', {len(SOURCE) + len(TARGET)}
+UNION ALL SELECT 'diff', '*', (SELECT count(*) FROM ({TABLE_SET_DIFF_SQL}))
+UNION ALL SELECT 'readiness', '*', (SELECT count(*) FROM ({READINESS_REPORT_SQL}))
+"""
+
+
 COLLISION_FREE_NOTE = "uniquify_email, uniquify_phone and collision_stats depend on iterative renaming and are checked by tests instead."
 
 
