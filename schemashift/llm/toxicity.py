@@ -34,7 +34,7 @@ SIGN_COST, REPEAT_COST, SPACE_COST = 1.0, 0.5, 3.0
 TRAINING_ROWS = 8_000
 # A sign of toxicity stands in this many toxic texts and is this many times
 # likelier in toxic texts than in others.
-MIN_TOXIC_TEXTS, MIN_RATIO = 6, 8.0
+MIN_TOXIC_TEXTS, MIN_RATIO = 3, 8.0
 PREFIX_BYTES = (4, 5, 6)
 
 # Classes of the character model: 0 for all but letters, a-z, continuation
@@ -194,7 +194,12 @@ class ToxicityModel:
 
 
 def _fit_logistic(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Weights of a lightly regularised logistic regression, by Newton steps."""
+    """Weights of a lightly regularised logistic regression, by Newton steps.
+
+    Labels of one kind teach nothing; every text then counts as not toxic.
+    """
+    if len(np.unique(labels)) < 2:
+        return np.array([-5.0, 0.0, 0.0])
     x = np.column_stack([np.ones(len(evidence)), evidence])
     weights = np.zeros(x.shape[1])
     penalty = np.diag([1e-6, 0.1, 0.1])
