@@ -36,6 +36,8 @@ SEED_CLASS_LEVELS = [
     ("JUNIOR SECONDARY", 14, 17),
     ("SENIOR SECONDARY", 17, 19),
 ]
+# Their ids, which schools refer to (see ``cleanse.level_id``).
+CLASS_LEVEL_IDS = {"PRE PRIMARY": 1, "PRIMARY": 2, "JUNIOR SECONDARY": 3, "SENIOR SECONDARY": 4, "NURSERY": 5}
 
 # Curriculum keywords and their weights: a keyword found in the curriculum
 # name or the school name adds its weight once.

@@ -238,25 +238,39 @@ def counter_suffix(v: Column, n: Column) -> Column:
     return F.concat(v, n.cast("string"))
 
 
-def rename_later_holders(
+def rename_in_order(
     rows: DataFrame,
-    value_col: str,
     rank_col: str,
+    choices: Sequence[Column],
     held: DataFrame,
     held_col: str,
-    render: Callable[[Column], Column],
     out_col: str,
     scope: Sequence[str] = (),
 ) -> DataFrame:
-    """Keep a value for its first holder unless ``held`` has it; every
-    other holder gets ``render(value)`` (a per-row tag such as its id).
-    ``scope`` columns split the values into separate name spaces renamed
-    side by side, as in ``uniquify``."""
-    flagged = flag_held(rows, value_col, held, held_col, "_held", scope)
-    numbered = number_within(flagged, [*scope, value_col], rank_col, "_n")
-    v = F.col(value_col)
-    clash = F.col("_held") | (F.col("_n") > 0)
-    return numbered.withColumn(out_col, F.when(v.isNull(), v).when(clash, render(v)).otherwise(v)).drop("_held", "_n")
+    """Give each row, in ``rank_col`` order, the first of its ``choices`` that
+    neither ``held`` nor the final value of an earlier row has; the last
+    choice is taken in any case. NULL stays NULL. Returns the ``scope``
+    columns, ``rank_col`` and ``out_col``; ``scope`` splits the values into
+    name spaces of their own.
+
+    All rows are settled together: each round compares the choices with the
+    finals of the round before, until none changes. Only a value that one
+    row was given and a later row had from the start takes another round.
+    """
+    ident, last = [*scope, rank_col], len(choices) - 1
+    options = F.array(*[F.struct(F.lit(i).alias("choice"), c.alias("value")) for i, c in enumerate(choices)])
+    taken = held.where(F.col(held_col).isNotNull()).select(*scope, F.col(held_col).alias("value"), F.lit(True).alias("_held")).distinct()
+    offered = rows.select(*ident, F.explode(options).alias("_o")).select(*ident, "_o.*").where(F.col("value").isNotNull())
+    offered = offered.join(taken, [*scope, "value"], "left").checkpoint(eager=True)
+    final = offered.where(F.col("choice") == 0)
+    while True:
+        earliest = final.groupBy(*scope, "value").agg(F.min(rank_col).alias("_first"))
+        free = F.col("_held").isNull() & (F.col("_first").isNull() | (F.col("_first") >= F.col(rank_col)))
+        allowed = offered.join(earliest, [*scope, "value"], "left").where(free | (F.col("choice") == last))
+        settled = allowed.groupBy(*ident).agg(F.min(F.struct("choice", "value")).alias("_o")).select(*ident, "_o.*").checkpoint(eager=True)
+        if settled.select(*ident, "choice").exceptAll(final.select(*ident, "choice")).isEmpty():
+            return settled.select(*ident, F.col("value").alias(out_col))
+        final = settled
 
 
 def remap_foreign_key(

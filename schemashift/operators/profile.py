@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from schemashift.functions.cleanse import is_missing
-from schemashift.operators.keys import left_join_present
 
 
 def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -110,12 +109,15 @@ def fk_coverage(
     stacked = _union_all(
         [df.where(is_active(flag)).select(F.lit(name).alias("entity"), F.col(fk).alias("_fk")) for name, df in children.items()]
     )
-    live_keys = parent.where(is_active(flag)).select(F.col(key).alias("_key")).distinct().withColumn("_ok", F.lit(True))
-    joined = left_join_present(stacked, live_keys, "_fk", "_key")
+    # Counted per key first: the join then sees one row per key and entity,
+    # however many rows a single key has.
+    counts = stacked.groupBy("entity", "_fk").agg(F.count(F.lit(1)).alias("_n"))
+    live_keys = parent.where(is_active(flag)).select(F.col(key).alias("_key"))
+    joined = counts.join(live_keys, F.col("_fk") == F.col("_key"), "left")
     per = joined.groupBy("entity").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count(F.col("_fk")).alias("with_school"),
-        F.count(F.col("_ok")).alias("valid_school"),
+        F.sum("_n").alias("total"),
+        F.sum(F.when(F.col("_fk").isNotNull(), F.col("_n"))).alias("with_school"),
+        F.sum(F.when(F.col("_key").isNotNull(), F.col("_n"))).alias("valid_school"),
     )
     # Every entity appears, with zeros when it has no active rows; the
     # entity list is a parameter of a handful of names.

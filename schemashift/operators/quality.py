@@ -21,7 +21,6 @@ from schemashift.functions.cleanse import is_missing
 from schemashift.operators import keys as K
 from schemashift.operators.profile import is_active
 
-ISSUE_TYPE = "array<struct<rule:string,severity:string,field:string,message:string>>"
 
 
 @dataclass(frozen=True)
@@ -32,7 +31,13 @@ class Rule:
     severity: str  # "error" or "warning"
     field: str
     failed: Column
-    message: Column
+    value: Column | None = None  # what the message shows of the row
+
+    @property
+    def message(self) -> Column:
+        """The rule in words, with the value at fault or its repair."""
+        words = F.lit(f"{self.field}: {self.rule.replace('_', ' ')}")
+        return words if self.value is None else F.concat_ws(" ", words, F.concat(F.lit("("), self.value.cast("string"), F.lit(")")))
 
 
 def issues_column(rules: Sequence[Rule]) -> Column:
@@ -68,7 +73,7 @@ def explode_issues(df: DataFrame, entity: str | Column, id_col: str, issues_col:
 def required_fields(df: DataFrame, id_col: str, fields: Sequence[tuple[str, str]], flag: str = "isDeleted") -> DataFrame:
     """One row per active row and missing field (NULL or empty; white space
     counts as present): source_id, field, severity, message."""
-    rules = [Rule(f"missing_{f}", sev, f, is_missing(F.col(f)), F.lit(f"Missing required field: {f}")) for f, sev in fields]
+    rules = [Rule(f"missing_{f}", sev, f, is_missing(F.col(f))) for f, sev in fields]
     checked = df.where(is_active(flag)).select(F.col(id_col), issues_column(rules).alias("issues"))
     return checked.select(F.col(id_col).alias("source_id"), F.explode("issues").alias("i")).select(
         "source_id", "i.field", "i.severity", "i.message"
@@ -86,9 +91,10 @@ def orphan_check(
 ) -> DataFrame:
     """Class each active child row's reference: no_school (NULL or empty),
     valid (names an active parent; any parent when ``active_only`` is
-    false), else dangling. Repeated child rows stay repeated."""
+    false), else dangling. Repeated child rows stay repeated; parent keys
+    are unique, so that Spark may split a parent with very many children."""
     live = parent.where(is_active(flag)) if active_only else parent
-    keys = live.select(F.col(key).alias("_key")).distinct().withColumn("_ok", F.lit(True))
+    keys = live.select(F.col(key).alias("_key"), F.lit(True).alias("_ok"))
     stacked = reduce(
         lambda a, b: a.unionByName(b),
         [
@@ -96,7 +102,7 @@ def orphan_check(
             for name, df in children.items()
         ],
     )
-    joined = K.left_join_present(stacked, keys, "school_id", "_key")
+    joined = stacked.join(keys, F.col("school_id") == F.col("_key"), "left")
     fkc = F.col("school_id")
     return joined.select(
         "entity",
@@ -161,7 +167,7 @@ def crosswalk_audit(crosswalk: DataFrame, school_curricula: DataFrame, school_en
     """Errors: person mappings whose school_id is no mapped school's new id.
     Warnings: mapped schools without a curriculum. One row per (entity,
     severity) with at least one issue."""
-    schools = crosswalk.where(F.col("entity") == school_entity).select(F.col("target_id").alias("_sid")).distinct()
+    schools = crosswalk.where(F.col("entity") == school_entity).select(F.col("target_id").alias("_sid"))
     people = crosswalk.where(F.col("entity") != school_entity)
     errors = (
         people.join(schools, F.col("school_id") == F.col("_sid"), "left_anti")

@@ -673,10 +673,19 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ whole runs
 
 
-def migrate_all(spark: SparkSession, root: str, on_error: str = "quarantine") -> DataFrame:
-    """The whole migration written to a fresh run folder; one outcome per
-    active source row."""
-    return runner.write_run(spark, _plan(spark, root), new_run_dir(spark, "migrate_all"), on_error)
+def migrate_all(spark: SparkSession, root: str, on_error: str = "quarantine", run_dir: str | None = None) -> DataFrame:
+    """The whole migration written to ``run_dir``, or to a fresh run folder;
+    one outcome per active source row. With the folder of an earlier run,
+    only rows that it has not loaded yet are written."""
+    return runner.write_run(spark, _plan(spark, root), run_dir or new_run_dir(spark, "migrate_all"), on_error)
+
+
+def migrate_resume(spark: SparkSession, root: str) -> DataFrame:
+    """A migration in two sittings: the school step, then all that is left,
+    in the same run folder. Outcomes are those of a single run."""
+    run_dir = new_run_dir(spark, "migrate_resume")
+    runner.write_school_step(spark, _plan(spark, root), run_dir, "quarantine")
+    return migrate_all(spark, root, run_dir=run_dir)
 
 
 def migrate_dry_run(spark: SparkSession, root: str, on_error: str = "quarantine") -> DataFrame:

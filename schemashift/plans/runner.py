@@ -11,10 +11,10 @@ A run folder holds one sub-folder per step and attempt::
 Tables are written parents before children. A step counts as done only
 when its crosswalk part is committed, so users and their role rows land
 together or not at all: an attempt that died half-way is ignored, and the
-rerun writes a fresh attempt folder (nothing is ever deleted). Because the
-plan is deterministic (total load orders, no random ids), a rerun computes
-exactly the rows and ids an uninterrupted run would, and skips committed
-steps, so running again adds nothing.
+rerun writes a fresh attempt folder (nothing is ever deleted). A rerun reads
+the crosswalk of all committed attempts and loads only the rows it lacks,
+whether the run stopped before them or they arrived since. They refer to the
+ids the crosswalk holds, and new ids continue after those.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from schemashift.operators import quality as Q
 from schemashift.operators import reconcile as R
-from schemashift.operators.dimensions import SEED_CLASS_LEVELS, SEED_CURRICULUM, SEED_GRADE_SYSTEM, SEED_GRADES, seed_reference_data
+from schemashift.operators.dimensions import CLASS_LEVEL_IDS, SEED_CLASS_LEVELS, SEED_CURRICULUM, SEED_GRADE_SYSTEM, SEED_GRADES, seed_reference_data
 from schemashift.plans.school import SchoolMigration
 from schemashift.sources.sinks import path_exists, publish_manifest
 
@@ -45,9 +45,9 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_attempts(spark: SparkSession, run_dir: str) -> dict[str, str]:
-    """Step name to the folder of its committed attempt."""
-    done: dict[str, str] = {}
+def committed_attempts(spark: SparkSession, run_dir: str) -> dict[str, list[str]]:
+    """Step name to the folders of its committed attempts."""
+    done: dict[str, list[str]] = {}
     for step in STEPS:
         hpath, fs = _fs(spark, f"{run_dir}/steps/{step}")
         if not fs.exists(hpath):
@@ -55,13 +55,39 @@ def committed_attempts(spark: SparkSession, run_dir: str) -> dict[str, str]:
         for status in fs.listStatus(hpath):
             folder = status.getPath().toString()
             if path_exists(spark, f"{folder}/_crosswalk/_SUCCESS"):
-                done[step] = folder
+                done.setdefault(step, []).append(folder)
     return done
 
 
+def _folders(spark: SparkSession, run_dir: str) -> list[str]:
+    return [folder for folders in committed_attempts(spark, run_dir).values() for folder in folders]
+
+
+def with_written(spark: SparkSession, table: DataFrame | None, run_dir: str, name: str) -> DataFrame | None:
+    """A target table and the rows this run folder adds to it. Rows that have
+    been merged into the target already count once."""
+    written = read_step_table(spark, run_dir, name)
+    if table is None or written is None:
+        return table or written
+    return table.unionByName(written.join(table.select("id"), "id", "left_anti"), allowMissingColumns=True)
+
+
+def resumed_plan(spark: SparkSession, plan: SchoolMigration, run_dir: str) -> SchoolMigration:
+    """The plan for what ``run_dir`` still lacks, or ``plan`` for a new run."""
+    if not committed_attempts(spark, run_dir):
+        return plan
+    tables = dict(plan.t)
+    for name in ("users", "schools", "curriculums", "academic_years"):
+        tables[f"target_{name}"] = with_written(spark, plan.t[f"target_{name}"], run_dir, name)
+    classes = with_written(spark, None, run_dir, "school_classes")
+    if classes is not None:
+        tables["school_classes"] = classes
+    return plan.resumed(tables, read_crosswalk(spark, run_dir))
+
+
 def read_crosswalk(spark: SparkSession, run_dir: str) -> DataFrame:
     """The persisted crosswalk: the union of committed steps' parts."""
-    parts = [spark.read.schema(CROSSWALK_SCHEMA).parquet(f"{f}/_crosswalk") for f in committed_attempts(spark, run_dir).values()]
+    parts = [spark.read.schema(CROSSWALK_SCHEMA).parquet(f"{f}/_crosswalk") for f in _folders(spark, run_dir)]
     out = spark.createDataFrame([], CROSSWALK_SCHEMA)
     for p in parts:
         out = out.unionByName(p)
@@ -70,7 +96,7 @@ def read_crosswalk(spark: SparkSession, run_dir: str) -> DataFrame:
 
 def read_step_table(spark: SparkSession, run_dir: str, table: str) -> DataFrame | None:
     """Rows all committed steps added to ``table``, or None."""
-    frames = [spark.read.parquet(f"{f}/{table}") for f in committed_attempts(spark, run_dir).values() if path_exists(spark, f"{f}/{table}/_SUCCESS")]
+    frames = [spark.read.parquet(f"{f}/{table}") for f in _folders(spark, run_dir) if path_exists(spark, f"{f}/{table}/_SUCCESS")]
     if not frames:
         return None
     out = frames[0]
@@ -103,7 +129,7 @@ def reference_tables(spark: SparkSession, plan: SchoolMigration) -> dict[str, Da
         )
     if wanted.get("class_levels"):
         out["class_levels"] = spark.createDataFrame(
-            [(i + 1, n, lo, hi, SEED_CURRICULUM["id"]) for i, (n, lo, hi) in enumerate(SEED_CLASS_LEVELS)],
+            [(CLASS_LEVEL_IDS[n], n, lo, hi, SEED_CURRICULUM["id"]) for n, lo, hi in SEED_CLASS_LEVELS],
             "id long, name string, min_age int, max_age int, curriculum_id long",
         )
     return out
@@ -157,15 +183,18 @@ def preflight_report(t: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def write_steps(spark: SparkSession, plan: SchoolMigration, run_dir: str, steps: tuple[str, ...], attempt: str) -> dict[str, str]:
-    """Write the given steps that are not committed yet, each table in its
-    own folder and the step's crosswalk part last. Returns the committed
-    steps as they were before this call."""
-    done = committed_attempts(spark, run_dir)
+    """Write the given steps' new rows, each table in its own folder and the
+    step's crosswalk part last. A committed step without new rows is not
+    written again. Returns the steps skipped for that reason."""
+    done, skipped = committed_attempts(spark, run_dir), {}
     for step in STEPS:
-        if step not in steps or step in done:
+        if step not in steps:
             continue
         folder = f"{run_dir}/steps/{step}/{attempt}"
         tables, crosswalk = step_tables(spark, plan, step)
+        if step in done and crosswalk.isEmpty():
+            skipped[step] = folder
+            continue
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{folder}/{name}")
         crosswalk.write.mode("errorifexists").parquet(f"{folder}/_crosswalk")
@@ -192,12 +221,13 @@ def write_school_step(spark: SparkSession, plan: SchoolMigration, run_dir: str,
     schools and admins."""
     attempt = uuid.uuid4().hex[:12]
     run_preflight(spark, plan, run_dir, attempt, on_error)
+    plan = resumed_plan(spark, plan, run_dir)
     write_steps(spark, plan, run_dir, ("reference", "schools"), attempt)
     out = f"{run_dir}/attempts/{attempt}"
     plan.quarantined_schools.write.mode("errorifexists").parquet(f"{out}/quarantine")
     plan.school_issues.write.mode("errorifexists").parquet(f"{out}/issues")
     schools = read_step_table(spark, run_dir, "schools")
-    Q.multi_fk_audit(schools, plan.t["target_curriculums"]).write.mode("errorifexists").parquet(f"{out}/audits/multi_fk")
+    Q.multi_fk_audit(schools, with_written(spark, plan.t["target_curriculums"], run_dir, "curriculums")).write.mode("errorifexists").parquet(f"{out}/audits/multi_fk")
     outcomes = plan.school_outcomes.select("entity", "source_id", "status").unionByName(plan.admin_outcomes)
     outcomes.write.mode("errorifexists").parquet(f"{out}/outcomes")
     return spark.read.parquet(f"{out}/outcomes")
@@ -214,6 +244,7 @@ def write_run(
     t = plan.t
     attempt = uuid.uuid4().hex[:12]
     run_preflight(spark, plan, run_dir, attempt, on_error)
+    plan = resumed_plan(spark, plan, run_dir)
     done = write_steps(spark, plan, run_dir, STEPS, attempt)
 
     out = f"{run_dir}/attempts/{attempt}"
@@ -221,9 +252,9 @@ def write_run(
     plan.issues.write.mode("errorifexists").parquet(f"{out}/issues")
     plan.quarantined_schools.write.mode("errorifexists").parquet(f"{out}/quarantine")
 
-    schools = read_step_table(spark, run_dir, "schools")
-    all_schools = t["target_schools"].unionByName(schools, allowMissingColumns=True) if schools is not None else t["target_schools"]
-    Q.multi_fk_audit(all_schools, t["target_curriculums"]).write.mode("errorifexists").parquet(f"{out}/audits/multi_fk")
+    all_schools = with_written(spark, t["target_schools"], run_dir, "schools")
+    curricula = with_written(spark, t["target_curriculums"], run_dir, "curriculums")
+    Q.multi_fk_audit(all_schools, curricula).write.mode("errorifexists").parquet(f"{out}/audits/multi_fk")
     crosswalk = read_crosswalk(spark, run_dir)
     Q.crosswalk_audit(crosswalk, plan.loaded_schools).write.mode("errorifexists").parquet(f"{out}/audits/crosswalk")
     reconcile_written(spark, t, run_dir).write.mode("errorifexists").parquet(f"{out}/reconcile")
@@ -243,10 +274,8 @@ def reconcile_written(spark: SparkSession, t: Mapping[str, DataFrame], run_dir:
     for entity, name in (("schools", "school"), ("teachers", "teacher"), ("parents", "parent"), ("students", "student")):
         part = active[name].agg(F.count(F.lit(1)).alias("count")).select(F.lit(entity).alias("entity"), "count")
         src = part if src is None else src.unionByName(part)
-    schools = read_step_table(spark, run_dir, "schools")
-    users = read_step_table(spark, run_dir, "users")
-    all_schools = t["target_schools"].select("id") if schools is None else t["target_schools"].select("id").unionByName(schools.select("id"))
-    all_users = t["target_users"].select("type") if users is None else t["target_users"].select("type").unionByName(users.select("type"))
+    all_schools = with_written(spark, t["target_schools"], run_dir, "schools")
+    all_users = with_written(spark, t["target_users"], run_dir, "users")
     tgt = all_schools.agg(F.count(F.lit(1)).alias("count")).select(F.lit("schools").alias("entity"), "count")
     by_type = all_users.groupBy("type").agg(F.count(F.lit(1)).alias("count"))
     for entity, typ in (("teachers", "TEACHER"), ("parents", "PARENT"), ("students", "STUDENT")):

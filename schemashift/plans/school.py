@@ -34,8 +34,6 @@ AS_OF = "2024-06-15 12:00:00"
 # Load order of the user types: admins first, then teachers, parents, students.
 TYPE_ORDER = [("SCHOOL_ADMIN", 0), ("TEACHER", 1), ("PARENT", 2), ("STUDENT", 3)]
 
-ENTITY_OF_TYPE = {"SCHOOL_ADMIN": "school_admin", "TEACHER": "teacher", "PARENT": "parent", "STUDENT": "student"}
-
 
 def ts(value: str) -> Column:
     """A zone-free timestamp literal."""
@@ -55,7 +53,12 @@ def _highest_id(table: DataFrame) -> Column:
 class SchoolMigration:
     """A migration plan over source tables ``school``, ``teacher``,
     ``parent``, ``student`` and target tables ``target_users``,
-    ``target_schools``, ``target_curriculums``, ``target_academic_years``."""
+    ``target_schools``, ``target_curriculums``, ``target_academic_years``.
+
+    ``mapped`` is the crosswalk of earlier runs into the same target. Rows it
+    holds are not loaded again: they keep their ids, new rows refer to them,
+    and new ids continue after theirs. ``tables`` must then hold the target
+    as those runs left it, with their ``school_classes``."""
 
     def __init__(
         self,
@@ -66,8 +69,10 @@ class SchoolMigration:
         grade_system_id: int = 1,
         class_template_id: int = 1,
         exact_level_first: bool = True,
+        mapped: DataFrame | None = None,
     ) -> None:
         self.t = tables
+        self.mapped = mapped
         self.as_of = ts(as_of)
         self.as_of_text = as_of
         self.student_age = student_age
@@ -76,6 +81,24 @@ class SchoolMigration:
         self.class_template_id = class_template_id
         self.exact_level_first = exact_level_first
 
+    def resumed(self, tables: Mapping[str, DataFrame], mapped: DataFrame) -> SchoolMigration:
+        """The same migration, of the rows that ``mapped`` does not hold yet."""
+        return SchoolMigration(
+            tables, self.as_of_text, self.student_age, self.curriculum_id, self.grade_system_id,
+            self.class_template_id, self.exact_level_first, mapped,
+        )
+
+    def _mapped_ids(self, entity: str) -> DataFrame | None:
+        """Old and new ids of the entity's rows that earlier runs loaded."""
+        if self.mapped is None:
+            return None
+        return self.mapped.where(F.col("entity") == entity).select(F.col("source_id").alias("_old_id"), F.col("target_id").alias("_new_id"))
+
+    def _unmapped(self, df: DataFrame, entity: str) -> DataFrame:
+        """The rows of ``df`` (keyed by ``id``) that are still to be loaded."""
+        done = self._mapped_ids(entity)
+        return df if done is None else df.join(done, F.col("id") == F.col("_old_id"), "left_anti")
+
     # ------------------------------------------------------------ sources
 
     @cached_property
@@ -115,20 +138,20 @@ class SchoolMigration:
         )
         p_bad = F.col("_p_present") & ~F.col("_p_valid")
         rules = [
-            Q.Rule("missing_id", "error", "id", C.is_missing(F.col("id")), F.lit("Missing required field: id")),
-            Q.Rule("missing_name", "error", "schoolName", C.is_missing(F.col("schoolName")), F.lit("Missing required field: schoolName")),
-            Q.Rule("missing_email", "error", "email", C.is_missing(F.col("email")), F.lit("Missing required field: email")),
-            Q.Rule("missing_phone", "error", "phone", C.is_missing(F.col("phone")), F.lit("Missing required field: phone")),
-            Q.Rule("invalid_email", "warning", "email", F.col("_e_status").isin("repaired", "invalid"), F.concat(F.lit("Invalid email format: "), F.col("email"))),
-            Q.Rule("repaired_email", "warning", "email", F.col("_e_status") == "repaired", F.concat(F.lit("Corrected email to: "), F.col("_e_clean"))),
-            Q.Rule("unrepairable_email", "error", "email", F.col("_e_status") == "invalid", F.concat(F.lit("Cannot correct invalid email: "), F.col("email"))),
-            Q.Rule("invalid_phone", "warning", "phone", p_bad, F.concat(F.lit("Invalid phone format: "), F.col("phone"))),
-            Q.Rule("repaired_phone", "warning", "phone", p_bad & F.col("_p_fix").isNotNull(), F.concat(F.lit("Corrected phone to: "), F.col("_p_fix"))),
-            Q.Rule("unrepairable_phone", "error", "phone", p_bad & F.col("_p_fix").isNull(), F.concat(F.lit("Cannot correct invalid phone: "), F.col("phone"))),
-            Q.Rule("missing_level", "error", "schoolLevel", C.is_blank(F.col("schoolLevel")), F.lit("Missing school level")),
-            Q.Rule("unmapped_level", "error", "schoolLevel", ~C.is_blank(F.col("schoolLevel")) & F.col("_lvl").isNull(), F.concat(F.lit("Cannot map school level: "), F.col("schoolLevel"))),
-            Q.Rule("defaulted_type", "warning", "type", ~F.coalesce(F.col("_t_up").isin(*C.SCHOOL_TYPES), F.lit(False)), F.lit("School type missing or unknown, defaulting to PRIVATE")),
-            Q.Rule("generated_code", "warning", "schoolCode", F.col("_code_blank"), F.lit("Missing government code, generated from the school name")),
+            Q.Rule("missing_id", "error", "id", C.is_missing(F.col("id"))),
+            Q.Rule("missing_name", "error", "schoolName", C.is_missing(F.col("schoolName"))),
+            Q.Rule("missing_email", "error", "email", C.is_missing(F.col("email"))),
+            Q.Rule("missing_phone", "error", "phone", C.is_missing(F.col("phone"))),
+            Q.Rule("invalid_email", "warning", "email", F.col("_e_status").isin("repaired", "invalid"), F.col("email")),
+            Q.Rule("repaired_email", "warning", "email", F.col("_e_status") == "repaired", F.col("_e_clean")),
+            Q.Rule("unrepairable_email", "error", "email", F.col("_e_status") == "invalid", F.col("email")),
+            Q.Rule("invalid_phone", "warning", "phone", p_bad, F.col("phone")),
+            Q.Rule("repaired_phone", "warning", "phone", p_bad & F.col("_p_fix").isNotNull(), F.col("_p_fix")),
+            Q.Rule("unrepairable_phone", "error", "phone", p_bad & F.col("_p_fix").isNull(), F.col("phone")),
+            Q.Rule("missing_level", "error", "schoolLevel", C.is_blank(F.col("schoolLevel"))),
+            Q.Rule("unmapped_level", "error", "schoolLevel", ~C.is_blank(F.col("schoolLevel")) & F.col("_lvl").isNull(), F.col("schoolLevel")),
+            Q.Rule("defaulted_type", "warning", "type", ~F.coalesce(F.col("_t_up").isin(*C.SCHOOL_TYPES), F.lit(False))),
+            Q.Rule("generated_code", "warning", "schoolCode", F.col("_code_blank")),
         ]
         checked = s.withColumn("issues", Q.issues_column(rules))
         return checked.select(
@@ -176,7 +199,7 @@ class SchoolMigration:
 
     @cached_property
     def project_schools(self) -> DataFrame:
-        v = self.school_validation.where(F.col("is_valid"))
+        v = self._unmapped(self.school_validation.where(F.col("is_valid")), "school")
         return v.select(
             F.col("id").alias("source_id"),
             F.col("schoolName").alias("name"),
@@ -231,12 +254,11 @@ class SchoolMigration:
             )
             return df.select(*keep, F.explode(kinds).alias("_c")).select(*keep, "_c.kind", "_c.value").where(F.col("value").isNotNull())
 
-        def render(v: Column) -> Column:
-            return F.when(F.col("kind") == "email", C.tag_address(v, F.concat(F.lit("+school"), sid))).otherwise(F.concat(v, F.lit("_"), sid))
-
+        value = F.col("value")
+        tagged = F.when(F.col("kind") == "email", C.tag_address(value, F.concat(F.lit("+school"), sid))).otherwise(F.concat(value, F.lit("_"), sid))
         # Emails and codes are renamed side by side, each its own name space.
-        renamed = K.rename_later_holders(
-            stacked(base, "load_pos", "source_id"), "value", "load_pos", stacked(self.t["target_schools"]), "value", render, "final", scope=["kind"]
+        renamed = K.rename_in_order(
+            stacked(base, "load_pos", "source_id"), "load_pos", [value, tagged], stacked(self.t["target_schools"]), "value", "final", scope=["kind"]
         )
         finals = renamed.groupBy("load_pos").agg(
             F.max(F.when(F.col("kind") == "email", F.col("final"))).alias("email_final"),
@@ -275,8 +297,10 @@ class SchoolMigration:
 
     @cached_property
     def school_map(self) -> DataFrame:
-        """Old school id to new school id, for loaded schools."""
-        return self.assign_surrogate_keys.select(F.col("source_id").alias("school_source_id"), F.col("id").alias("school_id"))
+        """Old school id to new school id, for all schools loaded so far."""
+        new = self.assign_surrogate_keys.select(F.col("source_id").alias("school_source_id"), F.col("id").alias("school_id"))
+        done = self._mapped_ids("school")
+        return new if done is None else new.unionByName(done.toDF("school_source_id", "school_id"))
 
     # ------------------------------------------------------------ admins
 
@@ -289,25 +313,20 @@ class SchoolMigration:
             ~C.is_blank(F.col("email")) & F.col("password").isNotNull() & (F.col("password") != "")
         )
         users = self.t["target_users"]
-        first = K.flag_in(s, "email", users, "email", "_in_target")
-        first = K.number_within(first, ["email"], "load_pos", "_n")
-        tagged = C.tag_address(F.col("email"), F.concat(F.lit("+admin"), F.col("source_id")))
-        first = first.withColumn("_tagged", tagged)
-        taken = users.select(F.col("email").alias("value")).unionByName(s.select(F.col("email").alias("value")))
-        second = K.flag_in(first, "_tagged", taken, "value", "_tag_taken")
-        stamp = F.date_format(self.as_of, "MMddHHmm")
-        final = (
-            F.when(~F.col("_in_target") & (F.col("_n") == 0), F.col("email"))
-            .when(~F.col("_tag_taken"), F.col("_tagged"))
-            .otherwise(C.tag_address(F.col("email"), F.concat(F.lit("+admin"), F.col("source_id"), stamp)))
-        )
-        return second.select(
+        email, stamp = F.col("email"), F.date_format(self.as_of, "MMddHHmm")
+        choices = [
+            email,
+            C.tag_address(email, F.concat(F.lit("+admin"), F.col("source_id"))),
+            C.tag_address(email, F.concat(F.lit("+admin"), F.col("source_id"), stamp)),
+        ]
+        renamed = s.join(K.rename_in_order(s, "load_pos", choices, users, "email", "_final"), "load_pos")
+        return renamed.select(
             F.concat(F.lit("school_admin_"), F.col("source_id")).alias("source_id"),
             F.col("source_id").alias("school_source_id"),
             C.first_token(F.col("_school_name")).alias("first_name"),
             F.lit("Admin").alias("last_name"),
             F.lit("SCHOOL_ADMIN").alias("type"),
-            final.alias("email"),
+            F.col("_final").alias("email"),
             "password",
             C.phone_digits(F.col("phone_number")).alias("phone_number"),
             F.lit(True).alias("is_main"),
@@ -343,7 +362,7 @@ class SchoolMigration:
 
     @cached_property
     def project_teachers(self) -> DataFrame:
-        t = self._mapped(self.active_teachers)
+        t = self._mapped(self._unmapped(self.active_teachers, "teacher"))
         subjects_type = self.t["teacher"].schema["subjects"].dataType
         return t.select(
             F.col("id").alias("source_id"),
@@ -358,7 +377,7 @@ class SchoolMigration:
 
     @cached_property
     def project_parents(self) -> DataFrame:
-        p = self._mapped(self.active_parents)
+        p = self._mapped(self._unmapped(self.active_parents, "parent"))
         return p.select(
             F.col("id").alias("source_id"),
             F.col("schoolId").alias("school_source_id"),
@@ -370,7 +389,7 @@ class SchoolMigration:
 
     @cached_property
     def project_students(self) -> DataFrame:
-        s = self._mapped(self.active_students).where(~C.is_blank(F.col("studentAdmissionNumber")))
+        s = self._mapped(self._unmapped(self.active_students, "student")).where(~C.is_blank(F.col("studentAdmissionNumber")))
         return s.select(
             F.col("id").alias("source_id"),
             F.col("schoolId").alias("school_source_id"),
@@ -449,10 +468,10 @@ class SchoolMigration:
             _null("string").alias("_k2"),
         )
         role_rows = []
-        students = self._mapped(self.active_students).where(~C.is_blank(F.col("studentAdmissionNumber")))
+        students = self._mapped(self._unmapped(self.active_students, "student")).where(~C.is_blank(F.col("studentAdmissionNumber")))
         for role, order, frame, contacts in (
-            ("TEACHER", 1, self._mapped(self.active_teachers), True),
-            ("PARENT", 2, self._mapped(self.active_parents), True),
+            ("TEACHER", 1, self._mapped(self._unmapped(self.active_teachers, "teacher")), True),
+            ("PARENT", 2, self._mapped(self._unmapped(self.active_parents, "parent")), True),
             ("STUDENT", 3, students, False),
         ):
             # The mapped rows already carry the school keys, so the user
@@ -542,7 +561,13 @@ class SchoolMigration:
         st = self.load_order.where(F.col("type") == "STUDENT").select("source_id", "school_source_id", "load_rank")
         st = st.join(self.project_students.select("source_id", "admission_number"), "source_id")
         numbered = K.number_within(st, ["school_source_id", "admission_number"], "load_rank", "_n")
-        return numbered.where(F.col("_n") > 0).select("source_id")
+        clashes = numbered.where(F.col("_n") > 0).select("source_id")
+        done = self._mapped_ids("student")
+        if done is None:
+            return clashes
+        held = self.active_students.join(done, F.col("id") == F.col("_old_id"), "left_semi")
+        held = held.select(F.col("schoolId").alias("school_source_id"), F.col("studentAdmissionNumber").alias("admission_number"))
+        return clashes.union(st.join(held, ["school_source_id", "admission_number"], "left_semi").select("source_id")).distinct()
 
     @cached_property
     def people(self) -> DataFrame:
@@ -592,8 +617,18 @@ class SchoolMigration:
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        """One row per active (entity, source_id): migrated, invalid or failed."""
-        return self.school_outcomes.unionByName(self.people_outcomes)
+        """One row per active (entity, source_id): migrated, invalid or failed.
+        Rows that earlier runs loaded stay migrated."""
+        now = self.school_outcomes.unionByName(self.people_outcomes)
+        if self.mapped is None:
+            return now
+        done = self.mapped.select("entity", "source_id", F.lit(True).alias("_done"))
+        now = now.join(done, ["entity", "source_id"], "left")
+        return now.select(
+            "entity", "source_id",
+            F.when(F.col("_done"), "migrated").otherwise(F.col("status")).alias("status"),
+            F.when(F.col("_done").isNull(), F.col("reason")).alias("reason"),
+        )
 
     @cached_property
     def admin_outcomes(self) -> DataFrame:
@@ -626,8 +661,10 @@ class SchoolMigration:
         )
 
     def _role_ids(self, role: str) -> DataFrame:
+        """People loaded now with their user id, which also numbers the role
+        row: it stays unique over several runs and is in the crosswalk."""
         return self.people.where((F.col("type") == role) & F.col("migrated")).select(
-            "source_id", "user_id", F.col("load_rank").alias("role_id")
+            "source_id", "user_id", F.col("user_id").alias("role_id")
         )
 
     @cached_property
@@ -663,8 +700,8 @@ class SchoolMigration:
 
     @cached_property
     def ensure_academic_years(self) -> DataFrame:
-        """One active academic year per loaded school; loaded schools are
-        new, so each gets a created year for ``as_of``'s calendar year."""
+        """One active academic year per loaded school: a created one for
+        ``as_of``'s calendar year, unless an earlier run gave it one."""
         return ensure_academic_years(
             self.school_map.select(F.col("school_source_id").alias("school_ref"), "school_id"),
             self.t["target_academic_years"],
@@ -689,7 +726,9 @@ class SchoolMigration:
         classes = st.groupBy("school_source_id", "school_id", "class_name").agg(
             F.count_if(F.col("migrated")).cast("long").alias("students")
         )
-        years = self.academic_years.select(F.col("school_ref").alias("school_source_id"), F.col("id").alias("academic_year_id"), F.col("name").alias("academic_year"))
+        reused = self.ensure_academic_years.where(~F.col("created")).select("school_ref", F.col("year_id").alias("id"), "name")
+        years = self.academic_years.select("school_ref", "id", "name").unionByName(reused)
+        years = years.toDF("school_source_id", "academic_year_id", "academic_year")
         return classes.join(years, "school_source_id", "left").select(
             "school_source_id", "class_name", F.lit(self.class_template_id).cast("long").alias("class_template_id"),
             "students", "academic_year", "school_id", "academic_year_id",
@@ -697,13 +736,22 @@ class SchoolMigration:
 
     @cached_property
     def school_classes(self) -> DataFrame:
-        ranked = K.dense_rank(self.derive_classes, [F.col("school_id").asc(), F.col("class_name").asc()], "id")
+        """New class rows; classes that earlier runs created are reused."""
+        wanted, existing = self.derive_classes, self.t.get("school_classes")
+        if existing is not None:
+            wanted = wanted.join(existing.select("school_id", F.col("name").alias("class_name")), ["school_id", "class_name"], "left_anti")
+        ranked = K.dense_rank(wanted, [F.col("school_id").asc(), F.col("class_name").asc()], "id")
+        if existing is not None:
+            ranked = ranked.withColumn("id", F.col("id") + _highest_id(existing))
         return ranked.select("id", F.col("class_name").alias("name"), "school_id", F.col("class_template_id").alias("class_id"), "academic_year_id")
 
     @cached_property
     def students(self) -> DataFrame:
         ids = self._role_ids("STUDENT")
-        classes = self.school_classes.select(F.col("id").alias("school_class_id"), F.col("school_id"), F.col("name").alias("class_name"))
+        classes = self.school_classes
+        if "school_classes" in self.t:
+            classes = classes.unionByName(self.t["school_classes"])
+        classes = classes.select(F.col("id").alias("school_class_id"), F.col("school_id"), F.col("name").alias("class_name"))
         return self.project_students.join(ids, "source_id").join(classes, ["school_id", "class_name"]).select(
             F.col("role_id").alias("id"), "user_id", "school_id", "school_class_id", "admission_number", "gender",
             "date_of_birth", "enrollment_date", "is_enrolled", "is_active", "is_deleted",
@@ -717,6 +765,13 @@ class SchoolMigration:
         st = self._role_ids("STUDENT").join(self.project_students.select("source_id", "parent_source_id"), "source_id")
         st = st.where(F.col("parent_source_id").isNotNull())
         par = self._role_ids("PARENT").select(F.col("source_id").alias("parent_source_id"), F.col("role_id").alias("parent_id"))
+        if self.mapped is not None:
+            # New students of earlier parents, and earlier students of new parents.
+            earlier = self.active_students.join(self._mapped_ids("student"), F.col("id") == F.col("_old_id")).select(
+                F.col("id").alias("source_id"), F.col("_new_id").alias("user_id"), F.col("_new_id").alias("role_id"), F.col("parentId").alias("parent_source_id")
+            )
+            st = st.unionByName(earlier.join(par, "parent_source_id", "left_semi"))
+            par = par.unionByName(self._mapped_ids("parent").toDF("parent_source_id", "parent_id"))
         joined = st.join(par, "parent_source_id", "left")
         linked = F.col("parent_id").isNotNull()
         return joined.select(
@@ -756,7 +811,8 @@ class SchoolMigration:
         migrate. Never holds a password."""
         people = self.people_outcomes.where(F.col("status") != "migrated").select(
             "entity", "source_id", F.col("reason").alias("rule"), F.lit("error").alias("severity"),
-            F.lit("schoolId").alias("field"), F.col("reason").alias("message"), F.lit(0).alias("rule_pos"),
+            F.when(F.col("reason").contains("admission_number"), "studentAdmissionNumber").otherwise("schoolId").alias("field"),
+            F.col("reason").alias("message"), F.lit(0).alias("rule_pos"),
         )
         return self.school_issues.unionByName(people)
 

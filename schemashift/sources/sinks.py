@@ -242,6 +242,3 @@ def insert_script_export(sampled: DataFrame, target_name: str, path: str, key: s
     stmts.orderBy("position").select("statement").coalesce(1).write.mode("errorifexists").text(path)
     return stmts
 
-
-def manifest_json(rows: Sequence[Mapping[str, object]]) -> str:
-    return json.dumps(list(rows), sort_keys=True, default=str)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from schemashift.operators import keys
@@ -58,3 +60,21 @@ def test_uniquify_phone_second_order(spark):
     assert _uniq(spark, [(1, "T", "5551"), (2, "T", "555"), (3, "T", "555")], [], s) == ["5551", "555", "5552"]
     assert _uniq(spark, [(1, "T", "555"), (2, "T", "555"), (3, "T", "5551")], [], s) == ["555", "5552", "5551"]
     assert _uniq(spark, [(1, "T", "555"), (2, "T", "555")], ["5551"], s) == ["555", "5552"]
+
+
+def test_rename_in_order_matches_a_plain_loop(spark):
+    random.seed(5)
+    for _ in range(3):
+        values = [random.choice(["a", "b", "a-1", "a-2", "b-3", "a-1-4", None]) for _ in range(30)]
+        held = {"b", "a-7"}
+        finals, taken = [], set(held)
+        for i, v in enumerate(values):
+            tried = [v, v and f"{v}-{i}", v and f"{v}-{i}-x"]
+            new = next((t for t in tried[:-1] if t not in taken), tried[-1]) if v else None
+            taken.add(new)
+            finals.append(new)
+        rows = spark.createDataFrame(list(enumerate(values)), "pos long, v string")
+        value = F.col("v")
+        choices = [value, F.concat(value, F.lit("-"), F.col("pos")), F.concat(value, F.lit("-"), F.col("pos"), F.lit("-x"))]
+        found = keys.rename_in_order(rows, "pos", choices, spark.createDataFrame([(h,) for h in held], "h string"), "h", "out")
+        assert {r.pos: r.out for r in found.collect()} == {i: f for i, f in enumerate(finals) if f is not None}

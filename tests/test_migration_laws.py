@@ -87,28 +87,44 @@ def test_ids_do_not_depend_on_partitioning(spark, data_root):
     assert results[0] == results[1]
 
 
-def test_resume_matches_one_run_and_adds_nothing(spark, data_root):
+def test_resume_loads_what_is_missing_and_nothing_twice(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     tables = read_tables(spark, folder, SOURCE_TABLES + TARGET_TABLES)
     base = tempfile.mkdtemp(prefix="resume-test-")
-    whole = f"{base}/whole"
-    runner.write_run(spark, SchoolMigration(tables), whole, on_error="quarantine")
-    stopped = f"{base}/stopped"
-    plan = SchoolMigration(tables)
-    for step in ("reference", "schools"):
-        step_folder = f"{stopped}/steps/{step}/first"
-        step_tables, crosswalk = runner.step_tables(spark, plan, step)
-        for name, df in step_tables.items():
-            df.write.parquet(f"{step_folder}/{name}")
-        crosswalk.write.parquet(f"{step_folder}/_crosswalk")
-    runner.write_run(spark, SchoolMigration(tables), stopped, on_error="quarantine")
-    once = sorted(map(tuple, runner.read_crosswalk(spark, whole).collect()))
-    resumed = sorted(map(tuple, runner.read_crosswalk(spark, stopped).collect()))
-    assert once == resumed
-    users_before = runner.read_step_table(spark, stopped, "users").count()
-    runner.write_run(spark, SchoolMigration(tables), stopped, on_error="quarantine")
-    assert sorted(map(tuple, runner.read_crosswalk(spark, stopped).collect())) == resumed
-    assert runner.read_step_table(spark, stopped, "users").count() == users_before
+    runner.write_run(spark, SchoolMigration(tables), f"{base}/whole", on_error="quarantine")
+    run = f"{base}/stopped"
+
+    # The first sitting loads the schools, when half of the teachers are not there yet.
+    late = F.crc32(F.col("id")) % 2 == 0
+    early = {**tables, "teacher": tables["teacher"].where(~late)}
+    runner.write_school_step(spark, SchoolMigration(early), run, on_error="quarantine")
+    # Meanwhile its rows are merged into the target.
+    merged = {**early, "target_schools": runner.with_written(spark, tables["target_schools"], run, "schools")}
+    runner.write_run(spark, SchoolMigration(merged), run, on_error="quarantine")
+    outcomes = runner.write_run(spark, SchoolMigration({**merged, "teacher": tables["teacher"]}), run, on_error="quarantine")
+
+    def keys(crosswalk):
+        return sorted(map(tuple, crosswalk.select("entity", "source_id").collect()))
+
+    crosswalk = runner.read_crosswalk(spark, run)
+    assert keys(crosswalk) == keys(runner.read_crosswalk(spark, f"{base}/whole"))
+    assert outcomes.where("status = 'migrated'").count() == crosswalk.where("entity != 'school_admin'").count()
+    users, schools = (runner.read_step_table(spark, run, name) for name in ("users", "schools"))
+    assert users.select("id").distinct().count() == users.count()
+    for role in ("teachers", "parents", "students", "school_admins", "school_classes"):
+        rows = runner.read_step_table(spark, run, role)
+        assert rows.select("id").distinct().count() == rows.count()
+    assert users.join(schools.select(F.col("id").alias("school_id")), "school_id", "left_anti").count() == 0
+
+    again = runner.write_run(spark, SchoolMigration({**merged, "teacher": tables["teacher"]}), run, on_error="quarantine")
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, outcomes.collect()), key=repr)
+    assert runner.read_step_table(spark, run, "users").count() == users.count()
+
+    # A loaded school's level is the one its text names.
+    levels = runner.read_step_table(spark, run, "class_levels").select(F.col("id").alias("level_id"), F.col("name").alias("level"))
+    named = schools.join(levels, "level_id").join(runner.read_crosswalk(spark, run).where("entity = 'school'"), F.col("id") == F.col("target_id"))
+    named = named.join(tables["school"].select(F.col("id").alias("source_id"), "schoolLevel"), "source_id")
+    assert {r.level for r in named.where(F.upper("schoolLevel") == "PRIMARY").select("level").collect()} == {"PRIMARY"}
 
 
 def test_abort_mode_stops_before_writing(spark, data_root):
