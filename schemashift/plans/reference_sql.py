@@ -725,9 +725,10 @@ BRIDGE_LINKS_SQL = f"""
 WITH {SCHOOL_CHECKS_CTE}, {_OUTCOMES_CTE}, {_NEW_IDS_CTE}
 SELECT s.source_id AS student_source_id, s.parent_ref AS parent_source_id,
   CASE WHEN p.source_id IS NOT NULL THEN 'linked' ELSE 'unresolved' END AS status,
-  (CASE WHEN p.source_id IS NOT NULL THEN ls.load_rank END)::BIGINT AS student_id,
-  lp.load_rank::BIGINT AS parent_id
+  (CASE WHEN p.source_id IS NOT NULL THEN ls.load_rank + h.id END)::BIGINT AS student_id,
+  (lp.load_rank + h.id)::BIGINT AS parent_id
 FROM po s
+CROSS JOIN (SELECT coalesce(max(id), 0) AS id FROM target_users) h
 LEFT JOIN po p ON p.entity = 'parent' AND p.status = 'migrated' AND p.source_id = s.parent_ref
 LEFT JOIN lo ls ON ls.type = 'STUDENT' AND ls.source_id = s.source_id
 LEFT JOIN lo lp ON p.source_id IS NOT NULL AND lp.type = 'PARENT' AND lp.source_id = p.source_id
