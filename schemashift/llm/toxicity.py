@@ -27,7 +27,7 @@ from schemashift.llm.storage import written
 STANDS_FOR = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b",
     "@": "a", "$": "s", "!": ["i", "l", ""], "|": "il", "+": "t",
-}
+}
 # Costs, in nats, of a substituted sign, a dropped repetition, an unseen space.
 SIGN_COST, REPEAT_COST, SPACE_COST = 1.0, 0.5, 3.0
 # Labelled rows that the classifier learns from; more do not change the model.

@@ -15,7 +15,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TEXTS = [
     None, "", " ", "a  b   c", "a\n b\n\n  c  ", "it's <|endoftext|> here<|endoftext|>", "日本語 ² Ⅷ",
     "x" * 5000, "word " * 3000, "\x1c \x85\xa0 　",
-]
+]
 
 
 @pytest.fixture(scope="module")
