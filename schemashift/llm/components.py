@@ -1,12 +1,19 @@
-"""Connected components and candidate stars, as joins and aggregates."""
+"""Connected components and the comparison of candidates, as joins and aggregates."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schemashift.llm.storage import written
 
+# Hubs are compared first while more pairs than this, per entry, are left.
+FEW_PAIRS = 8
+# Nodes of a large bucket that one task compares with all others of it.
+DEALT_NODES = 256
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every linked node with the smallest node it can reach.
@@ -39,13 +46,83 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
-    """Entries (bucket, node) of buckets with two nodes or more, with a rank.
+    """Entries (bucket, node, size) of buckets with two nodes or more, with a rank.
 
     A node's rank is the number of places it shares with others in all its
     buckets. The original of many altered copies shares most.
     """
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("places")).filter("places > 1")
     # Written first, so that Spark can split a large bucket in the join.
     shared = written(entries.join(written(sizes, "bucket-sizes"), "bucket"), "shared-buckets")
-    ranks = written(shared.groupBy("node").agg(F.sum("size").alias("rank")), "bucket-ranks")
-    return written(shared.select("bucket", "node").join(ranks, "node"), "ranked-buckets")
+    ranks = written(shared.groupBy("node").agg(F.sum("places").alias("rank")), "bucket-ranks")
+    return written(shared.select("bucket", "node", "size").join(ranks, "node"), "ranked-buckets")
+
+
+def _fits(size: str, other: str, min_share: float) -> Column:
+    """Whether two sizes are close enough for sets or lines that share `min_share`."""
+    return F.least(size, other) >= F.greatest(size, other) * F.lit(min_share) - 1e-9
+
+
+def _labelled(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """Entries with their node's component, which is the node itself without a link."""
+    return entries.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _pairs_apart(entries: DataFrame, min_share: float) -> DataFrame:
+    """All pairs (hub, node) that share a bucket but no component.
+
+    The nodes of a large bucket are dealt to several groups, each of which
+    meets the whole bucket.
+    """
+    deals = F.ceil(F.col("places") / DEALT_NODES)
+    one = entries.select(
+        "bucket", F.pmod(F.xxhash64("node"), deals).alias("deal"), F.col("node").alias("hub"),
+        F.col("size").alias("hub_size"), F.col("component").alias("hub_component"),
+    )
+    other = entries.withColumn("deal", F.explode(F.sequence(F.lit(0).cast("long"), deals - 1)))
+    pairs = one.join(other, ["bucket", "deal"]).filter("hub < node and hub_component != component")
+    return pairs.filter(_fits("size", "hub_size", min_share)).select("hub", "node").distinct()
+
+
+def linked_components(
+    entries: DataFrame, min_share: float, confirmed: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Components of the nodes that share a bucket and are similar.
+
+    `entries` come from `shared_buckets`; `confirmed` keeps the similar ones of
+    some pairs (hub, node), whose sizes must differ by no more than
+    `min_share` allows.
+
+    First, all nodes of a bucket are compared with one hub, the node that
+    shares most buckets with others, and those not connected with it elect the
+    next, as long as that halves the pairs left. This joins large groups of
+    copies in few comparisons. Then every pair of a bucket that is still in two
+    components is compared, so no link within it is missed.
+    """
+    total, electors, found, before = entries.count(), entries, None, float("inf")
+    while True:
+        hub = F.max(F.struct("rank", "node", "size")).alias("hub")
+        hubs = electors.groupBy("bucket").agg(hub).selectExpr("bucket", "hub.node as hub", "hub.size as hub_size")
+        hubs = written(hubs, "hubs")
+        stars = electors.join(hubs, "bucket").filter("hub != node").filter(_fits("size", "hub_size", min_share))
+        links = written(confirmed(stars.select("hub", "node").distinct()), "links")
+        found = links if found is None else found.unionByName(links)
+        components = written(connected_components(found), "components")
+        labelled = _labelled(entries, components)
+        # Buckets that are not in one component yet.
+        parts = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
+        parts = parts.agg(F.sum("n").alias("places"), F.sum(F.col("n") * F.col("n")).alias("joined"))
+        parts = written(parts.filter("places * places > joined"), "open-buckets")
+        left = parts.agg(F.sum(F.expr("places * places - joined") / 2)).first()[0] or 0
+        if left <= FEW_PAIRS * total or left > before / 2:
+            break
+        before = left
+        hub_components = _labelled(hubs.select("bucket", F.col("hub").alias("node")), components)
+        hub_components = hub_components.select("bucket", F.col("component").alias("hub_component"))
+        electors = _labelled(electors, components).join(hub_components, "bucket").filter("component != hub_component")
+        electors = written(electors.select("bucket", "node", "size", "rank"), "electors")
+    if not left:
+        return components
+    apart = written(labelled.join(parts.select("bucket", "places"), "bucket"), "open-entries")
+    links = written(confirmed(_pairs_apart(apart, min_share)), "links")
+    return written(connected_components(found.unionByName(links)), "components")

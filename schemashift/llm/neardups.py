@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemashift.llm.components import connected_components, shared_buckets
+from schemashift.llm.components import linked_components, shared_buckets
 from schemashift.llm.shingles import mix, shingle_sets
 from schemashift.llm.storage import written
 
@@ -102,40 +102,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     return both.mapInArrow(compare, f"hub {kind}, node {kind}")
 
 
-def _apart(stars: DataFrame, components: DataFrame) -> DataFrame:
-    """Rows whose hub and node are not connected yet."""
-    columns = stars.columns
-    for side in ("hub", "node"):
-        labels = components.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component"))
-        stars = stars.join(labels, side, "left")
-    stars = stars.filter("coalesce(hub_component, hub) != coalesce(node_component, node)")
-    return stars.select(*columns)
-
-
-def _linked_components(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Components of the nodes that share buckets and are similar enough.
-
-    In every bucket all nodes are compared with one hub, the node that shares
-    most buckets with others. The nodes not yet connected with it then elect
-    a new hub, which is compared with all nodes it is not connected with, and
-    so on until a round adds no link. Pairs stay below nodes times rounds.
-    """
-    electors, found, components = entries, None, None
-    while True:
-        hubs = electors.groupBy("bucket").agg(F.max(F.struct("rank", "node"))["node"].alias("hub"))
-        stars = entries.join(written(hubs, "hubs"), "bucket").filter("hub != node")
-        if components is not None:
-            stars = _apart(stars, components)
-        links = written(_confirmed(stars.select("hub", "node").distinct(), sets, threshold), "links")
-        if found is not None and links.isEmpty():
-            return components
-        found = links if found is None else found.unionByName(links)
-        components = written(connected_components(found), "components")
-        electors = written(_apart(stars, components).select("bucket", "node", "rank"), "electors")
-        if electors.isEmpty():
-            return components
-
-
 def near_duplicates(
     docs: DataFrame,
     width: int = 5,
@@ -158,15 +124,16 @@ def near_duplicates(
     rows = written(_fingerprints(docs, width, id_col, text_col), "fingerprints")
     # Equal sets are one node, named by the smallest id among them.
     filled = rows.filter("n_shingles > 0 and id is not null")
-    first = F.min(F.struct("id", "buckets")).alias("first")
+    first = F.min(F.struct("id", "buckets", F.col("n_shingles").alias("size"))).alias("first")
     nodes = written(
         filled.groupBy("set_a", "set_b").agg(first).select("set_a", "set_b", "first.*").withColumnRenamed("id", "node"),
         "distinct-sets",
     )
-    entries = shared_buckets(nodes.select(F.explode("buckets").alias("bucket"), "node").distinct())
+    entries = shared_buckets(nodes.select(F.explode("buckets").alias("bucket"), "node", "size").distinct())
     sharing = written(entries.select(F.col("node").alias("id")).distinct(), "sharing")
     sets = written(filled.select("id", "n_shingles", "shingles").join(sharing, "id", "left_semi"), "sharing-sets")
-    components = _linked_components(entries, sets, Fraction(str(threshold)))
+    share = Fraction(str(threshold))
+    components = linked_components(entries, threshold, lambda pairs: _confirmed(pairs, sets, share))
 
     named = rows.select("id", "n_shingles", "set_a", "set_b").join(
         nodes.select("set_a", "set_b", "node"), ["set_a", "set_b"], "left"
