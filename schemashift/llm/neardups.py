@@ -45,20 +45,19 @@ def bucket_keys(shingles: np.ndarray) -> np.ndarray:
 def _fingerprints(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
     """Per row: id, set size, set identity, buckets and the set itself.
 
-    The set is kept as the upper halves of its sorted hashes, which differ
-    within two sets that are compared in all but one in many thousand pairs.
+    The set is kept as its sorted 64-bit hashes.
     """
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, len(whole), 1024):
                 batch = whole.slice(start, 1024)
-                sizes, sums, buckets, halves = [], [], [], []
+                sizes, sums, buckets, sets = [], [], [], []
                 for shingles in shingle_sets(batch.column(1), width):
                     sizes.append(len(shingles))
                     sums.append((shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64)))
                     buckets.append(bucket_keys(shingles).view(np.int64) if len(shingles) else None)
-                    halves.append((shingles >> np.uint64(32)).astype("<u4").tobytes())
+                    sets.append(shingles.astype("<u8").tobytes())
                 sums = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -67,7 +66,7 @@ def _fingerprints(docs: DataFrame, width: int, id_col: str, text_col: str) -> Da
                         pa.array(sums[:, 0]),
                         pa.array(sums[:, 1]),
                         pa.array(buckets, pa.list_(pa.int64())),
-                        pa.array(halves, pa.binary()),
+                        pa.array(sets, pa.binary()),
                     ],
                     ["id", "n_shingles", "set_a", "set_b", "buckets", "shingles"],
                 )
@@ -85,7 +84,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
         for batch in batches:
             linked = []
             for size, other_size, one, other in zip(*(batch.column(i) for i in range(2, 6)), strict=True):
-                one, other = (np.frombuffer(x.as_buffer(), "<u4") for x in (one, other))
+                one, other = (np.frombuffer(x.as_buffer(), "<u8") for x in (one, other))
                 both = np.sort(np.concatenate([one, other]), kind="stable")
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
                 union = size.as_py() + other_size.as_py() - common
