@@ -15,6 +15,7 @@ from schemashift.llm.neardups import near_duplicates
 from schemashift.llm.packing import pack_documents
 from schemashift.llm.pseudonyms import pseudonymize
 from schemashift.llm.quality import apply_quality_rules
+from schemashift.llm.setjoin import similar_texts
 from schemashift.llm.subwords import count_tokens
 from schemashift.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -46,6 +47,11 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(_table(spark, sf_dir, "documents"), width=4)
 
 
+def shared_ngram_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents connected by links of 85 % common four-word shingles."""
+    return similar_texts(_table(spark, sf_dir, "documents"), width=4, threshold=0.85)
+
+
 def unique_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text without lines that repeat earlier ones."""
     rest = deduplicate_lines(_table(spark, sf_dir, "documents"))
