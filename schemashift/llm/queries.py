@@ -12,9 +12,11 @@ from schemashift.llm.leaks import find_leaks
 from schemashift.llm.licenses import scan_licenses
 from schemashift.llm.lines import deduplicate_lines
 from schemashift.llm.neardups import near_duplicates
+from schemashift.llm.negatives import hard_negatives
 from schemashift.llm.packing import pack_documents
 from schemashift.llm.pseudonyms import pseudonymize
 from schemashift.llm.quality import apply_quality_rules
+from schemashift.llm.search import search_documents
 from schemashift.llm.setjoin import similar_texts
 from schemashift.llm.subwords import count_tokens
 from schemashift.llm.toxicity import fit_toxicity, score_toxicity
@@ -52,6 +54,25 @@ def shared_ngram_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return similar_texts(_table(spark, sf_dir, "documents"), width=4, threshold=0.85)
 
 
+def mined_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector.
+
+    Every seventh vector gets a wrong label first, as in data labelled by hand.
+    Components are rounded down to 1/256, so that scores are whole numbers.
+    """
+    vectors = _table(spark, sf_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
+    components = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    rows = vectors.filter(finite).select(F.col("vec_id").alias("id"), label.alias("label"), components.alias("vector"))
+    return hard_negatives(rows, F.col("id") % 50 == 0)
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
 def unique_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text without lines that repeat earlier ones."""
     rest = deduplicate_lines(_table(spark, sf_dir, "documents"))
