@@ -76,56 +76,59 @@ def _rarest(sets: DataFrame, share: Fraction) -> DataFrame:
     return written(placed.select("node", "size", "shingle", "place"), "rarest-shingles")
 
 
-def _boundary(sets: DataFrame) -> int:
-    """The largest number of rare shingles at which a set lists its subsets.
+def _boundary(listed: DataFrame) -> int:
+    """How many rare shingles a set may have to list its subsets.
 
-    `sets` has that number (`rare`) and the total length of their lists
-    (`scanned`) per set. One row per number is compared, however many sets
-    there are.
+    The fewest rows are written where the subsets of all smaller sets and the
+    lists that hold a larger one are shortest together. One row per number of
+    shingles is compared, however many sets there are.
     """
-    subsets = F.expr("rare * (rare - 1) / 2")
-    costs = sets.groupBy("rare").agg(F.sum(subsets).alias("listed"), F.sum("scanned").alias("scanned"))
+    subsets = listed.select("node", "size", "rare").distinct().groupBy("rare").agg(F.sum(F.expr("rare * (rare - 1) div 2")).alias("rows"))
+    lists = listed.groupBy("shingle").agg(F.max("rare").alias("rare"), F.count("*").alias("length"))
+    lists = lists.groupBy("rare").agg(F.sum("length").alias("length"))
     upto = Window.orderBy("rare")
     beyond = upto.rowsBetween(1, Window.unboundedFollowing)
-    cost = F.sum("listed").over(upto) + F.coalesce(F.sum("scanned").over(beyond), F.lit(0))
-    best = costs.select("rare", cost.alias("cost")).orderBy("cost", "rare").first()
+    cost = F.coalesce(F.sum("rows").over(upto), F.lit(0)) + F.coalesce(F.sum("length").over(beyond), F.lit(0))
+    best = subsets.join(lists, "rare", "full").select("rare", cost.alias("cost")).orderBy("cost", "rare").first()
     return best.rare if best else 0
 
 
+def _in_company(entries: DataFrame, bucket: str, needed: str = "true") -> DataFrame:
+    """Entries of buckets that have two or more, `needed` ones among them."""
+    shared = entries.groupBy(bucket).agg(F.count("*").alias("n"), F.max(F.expr(needed)).alias("needed"))
+    # Written first, so that Spark can split a large bucket in the join.
+    shared = written(shared.filter("n > 1 and needed").select(bucket), "shared-buckets")
+    return written(entries.join(shared, bucket), "shared-entries")
+
+
 def _buckets(rarest: DataFrame, share: Fraction) -> DataFrame:
     """Entries (bucket, node, size, most, scans) of sets that may be similar.
 
     At least one of two compared entries must scan: a large set in a list of
     holders, or any in a bucket of a subset.
     """
-    lists = written(rarest.groupBy("shingle").agg(F.count("*").alias("length")).filter("length > 1"), "list-lengths")
-    listed = written(rarest.join(lists, "shingle"), "listed-shingles")
-    sets = written(listed.groupBy("node", "size").agg(F.count("*").alias("rare"), F.sum("length").alias("scanned")), "set-costs")
-    small = F.col("rare") <= _boundary(sets)
-
-    entry = F.struct("place", "shingle")
-    subsets = listed.join(sets.filter(small), ["node", "size"]).groupBy("node", "size").agg(F.sort_array(F.collect_list(entry)).alias("all"))
-    pairs = F.transform("all", lambda one, i: F.transform(
-        F.slice("all", i + 2, F.size("all")),
+    listed = _in_company(rarest, "shingle")
+    rare = listed.groupBy("node", "size").agg(F.count("*").alias("rare"))
+    listed = written(listed.join(rare, ["node", "size"]), "listed-shingles")
+    small = F.col("rare") <= _boundary(listed)
+
+    own = listed.filter(small).groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("place", "shingle"))).alias("own"))
+    subsets = F.transform("own", lambda one, i: F.transform(
+        F.slice("own", i + 2, F.size("own")),
         lambda other: F.struct(
             F.xxhash64(one["shingle"], other["shingle"]).alias("bucket"),
             (F.col("size") - other["place"] + SUBSET).alias("most"),
         ),
     ))
-    subsets = subsets.select("node", "size", F.inline(F.flatten(pairs)), F.lit(True).alias("scans"))
-
-    first = listed.filter(F.col("place") <= _spare("size", share) + 1)
-    scanned = first.join(sets.select("node", "size", (~small).alias("scans")), ["node", "size"]).select(
-        "node", "size", F.col("shingle").alias("bucket"), (F.col("size") - F.col("place") + 1).alias("most"), "scans"
-    )
-    entries = subsets.unionByName(scanned)
-    open_buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.max("scans").alias("scan")).filter("n > 1 and scan")
-    entries = written(entries, "entries")
-    return written(entries.join(written(open_buckets.select("bucket"), "open-buckets"), "bucket"), "open-entries")
+    subsets = own.select("node", "size", F.inline(F.flatten(subsets)), F.lit(True).alias("scans"))
+    most = F.col("size") - F.col("place") + 1
+    lists = listed.filter(F.col("place") <= _spare("size", share) + 1)
+    lists = lists.select("node", "size", F.col("shingle").alias("bucket"), most.alias("most"), (~small).alias("scans"))
+    return _in_company(written(subsets.unionByName(lists), "entries"), "bucket", "scans")
 
 
-def _stars(entries: DataFrame, share: Fraction) -> DataFrame:
-    """Pairs of each bucket's hub, the set with fewest shingles of its own, with the others."""
+def _stars(entries: DataFrame, share: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Each bucket's hub, the set with fewest shingles of its own, and its pairs with the others."""
     lost = F.struct((~F.col("scans")).alias("small"), (F.col("size") - F.col("most")).alias("lost"), "node", "size", "most")
     hubs = entries.groupBy("bucket").agg(F.min(lost).alias("hub"))
     hubs = hubs.select("bucket", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size"), F.col("hub.most").alias("hub_most"))
