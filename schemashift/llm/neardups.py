@@ -10,8 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemashift.llm.components import linked_components, shared_buckets
+from schemashift.llm.buckets import in_company, similar_in_buckets
+from schemashift.llm.components import connected_components
 from schemashift.llm.shingles import mix, shingle_sets
+from schemashift.llm.similarity import shingle_table
 from schemashift.llm.storage import written
 
 # Two sets that share 80 % of their shingles meet in one of the buckets with a
@@ -42,22 +44,18 @@ def bucket_keys(shingles: np.ndarray) -> np.ndarray:
     return mix((values.reshape(BANDS, BAND_BINS) * _FACTORS).sum(axis=1, dtype=np.uint64) ^ _TAGS)
 
 
-def _fingerprints(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
-    """Per row: id, set size, set identity, buckets and the set itself.
-
-    The set is kept as its sorted 64-bit hashes.
-    """
+def _fingerprints(docs: DataFrame, width: int) -> DataFrame:
+    """Per row of `docs` (id, text): id, set size, set identity and buckets."""
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, len(whole), 1024):
                 batch = whole.slice(start, 1024)
-                sizes, sums, buckets, sets = [], [], [], []
+                sizes, sums, buckets = [], [], []
                 for shingles in shingle_sets(batch.column(1), width):
                     sizes.append(len(shingles))
                     sums.append((shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64)))
                     buckets.append(bucket_keys(shingles).view(np.int64) if len(shingles) else None)
-                    sets.append(shingles.astype("<u8").tobytes())
                 sums = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -66,39 +64,24 @@ def _fingerprints(docs: DataFrame, width: int, id_col: str, text_col: str) -> Da
                         pa.array(sums[:, 0]),
                         pa.array(sums[:, 1]),
                         pa.array(buckets, pa.list_(pa.int64())),
-                        pa.array(sets, pa.binary()),
                     ],
-                    ["id", "n_shingles", "set_a", "set_b", "buckets", "shingles"],
+                    ["id", "n_shingles", "set_a", "set_b", "buckets"],
                 )
 
-    narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = narrow.schema["id"].dataType.simpleString()
-    fields = "n_shingles long, set_a long, set_b long, buckets array<long>, shingles binary"
-    return narrow.mapInArrow(fingerprint, f"id {kind}, {fields}")
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs (hub, node) whose sets overlap by `threshold` or more."""
+    kind = docs.schema["id"].dataType.simpleString()
+    fields = "n_shingles long, set_a long, set_b long, buckets array<long>"
+    return docs.select("id", "text").mapInArrow(fingerprint, f"id {kind}, {fields}")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for size, other_size, one, other in zip(*(batch.column(i) for i in range(2, 6)), strict=True):
-                one, other = (np.frombuffer(x.as_buffer(), "<u8") for x in (one, other))
-                both = np.sort(np.concatenate([one, other]), kind="stable")
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                union = size.as_py() + other_size.as_py() - common
-                linked.append(common * threshold.denominator >= threshold.numerator * union)
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["hub", "node"]).filter(pa.array(linked, pa.bool_()))
 
-    sides = [
-        sets.select(F.col("id").alias(side), F.col("n_shingles").alias(f"{side}_size"), F.col("shingles").alias(f"{side}_set"))
-        for side in ("node", "hub")
-    ]
-    both = pairs.join(sides[0], "node").join(sides[1], "hub")
-    both = both.select("hub", "node", "hub_size", "node_size", "hub_set", "node_set")
-    kind = pairs.schema["node"].dataType.simpleString()
-    return both.mapInArrow(compare, f"hub {kind}, node {kind}")
+def _comparable(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """Entries with `most`, the number of their shingles that other sets have too."""
+    shingles = sets.select("id", F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.min("id").alias("node"), F.max("id").alias("last"))
+    alone = holders.filter("node = last").groupBy("node").agg(F.count("*").alias("n_alone"))
+    # Written, so that this is counted once.
+    joined = entries.join(written(alone, "shingles-alone"), "node", "left")
+    most = F.col("size") - F.coalesce("n_alone", F.lit(0))
+    return written(joined.select("bucket", "node", "size", most.alias("most"), F.lit(True).alias("scans")), "entries")
 
 
 def near_duplicates(
@@ -120,7 +103,8 @@ def near_duplicates(
     Rows without an id are kept, each by itself, with a NULL component. Other
     columns are ignored.
     """
-    rows = written(_fingerprints(docs, width, id_col, text_col), "fingerprints")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = written(_fingerprints(texts, width), "fingerprints")
     # Equal sets are one node, named by the smallest id among them.
     filled = rows.filter("n_shingles > 0 and id is not null")
     first = F.min(F.struct("id", "buckets", F.col("n_shingles").alias("size"))).alias("first")
@@ -128,11 +112,12 @@ def near_duplicates(
         filled.groupBy("set_a", "set_b").agg(first).select("set_a", "set_b", "first.*").withColumnRenamed("id", "node"),
         "distinct-sets",
     )
-    entries = shared_buckets(nodes.select(F.explode("buckets").alias("bucket"), "node", "size").distinct())
+    entries = in_company(nodes.select(F.explode("buckets").alias("bucket"), "node", "size").distinct(), "bucket")
     sharing = written(entries.select(F.col("node").alias("id")).distinct(), "sharing")
-    sets = written(filled.select("id", "n_shingles", "shingles").join(sharing, "id", "left_semi"), "sharing-sets")
-    share = Fraction(str(threshold))
-    components = linked_components(entries, threshold, lambda pairs: _confirmed(pairs, sets, share))
+    sets = shingle_table(texts.join(sharing, "id", "left_semi"), width).select("id", "shingles").distinct()
+    sets = written(sets, "sharing-sets")
+    links = similar_in_buckets(_comparable(entries, sets), sets, Fraction(str(threshold)))
+    components = written(connected_components(links), "components")
 
     named = rows.select("id", "n_shingles", "set_a", "set_b").join(
         nodes.select("set_a", "set_b", "node"), ["set_a", "set_b"], "left"

@@ -18,8 +18,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from schemashift.llm.buckets import in_company, similar_in_buckets
 from schemashift.llm.components import connected_components
-from schemashift.llm.similarity import shingle_table, similar_pairs
+from schemashift.llm.similarity import shingle_table
 from schemashift.llm.storage import written
 
 # Shingles that a small set's subsets hold.
@@ -33,16 +34,6 @@ def _spare(size: str, share: Fraction) -> Column:
     return F.expr(f"{size} - ({size} * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
 
 
-def _can_match(share: Fraction) -> Column:
-    """Whether two entries of a bucket can be similar.
-
-    `most` is how many shingles a set has left from the bucket's first one on.
-    It bounds what the two have in common if they share none before.
-    """
-    common = F.least("most", "hub_most") * (share.numerator + share.denominator)
-    return common >= (F.col("size") + F.col("hub_size")) * share.numerator
-
-
 def _candidates(rows: DataFrame, share: Fraction) -> DataFrame:
     """One id per different set, without sets that none can be similar to.
 
@@ -93,21 +84,15 @@ def _boundary(listed: DataFrame) -> int:
     return best.rare if best else 0
 
 
-def _in_company(entries: DataFrame, bucket: str, needed: str = "true") -> DataFrame:
-    """Entries of buckets that have two or more, `needed` ones among them."""
-    shared = entries.groupBy(bucket).agg(F.count("*").alias("n"), F.max(F.expr(needed)).alias("needed"))
-    # Written first, so that Spark can split a large bucket in the join.
-    shared = written(shared.filter("n > 1 and needed").select(bucket), "shared-buckets")
-    return written(entries.join(shared, bucket), "shared-entries")
-
-
 def _buckets(rarest: DataFrame, share: Fraction) -> DataFrame:
     """Entries (bucket, node, size, most, scans) of sets that may be similar.
 
-    At least one of two compared entries must scan: a large set in a list of
-    holders, or any in a bucket of a subset.
+    `most` is how many shingles a set has left from the bucket's first one on: it
+    has no more in common with a set that shares none of those before. At least
+    one of two compared entries must scan: a large set in a list of holders, or
+    any in a bucket of a subset.
     """
-    listed = _in_company(rarest, "shingle")
+    listed = in_company(rarest, "shingle")
     rare = listed.groupBy("node", "size").agg(F.count("*").alias("rare"))
     listed = written(listed.join(rare, ["node", "size"]), "listed-shingles")
     small = F.col("rare") <= _boundary(listed)
@@ -124,39 +109,7 @@ def _buckets(rarest: DataFrame, share: Fraction) -> DataFrame:
     most = F.col("size") - F.col("place") + 1
     lists = listed.filter(F.col("place") <= _spare("size", share) + 1)
     lists = lists.select("node", "size", F.col("shingle").alias("bucket"), most.alias("most"), (~small).alias("scans"))
-    return _in_company(written(subsets.unionByName(lists), "entries"), "bucket", "scans")
-
-
-def _stars(entries: DataFrame, share: Fraction) -> tuple[DataFrame, DataFrame]:
-    """Each bucket's hub, the set with fewest shingles of its own, and its pairs with the others."""
-    lost = F.struct((~F.col("scans")).alias("small"), (F.col("size") - F.col("most")).alias("lost"), "node", "size", "most")
-    hubs = entries.groupBy("bucket").agg(F.min(lost).alias("hub"))
-    hubs = hubs.select("bucket", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size"), F.col("hub.most").alias("hub_most"))
-    hubs = written(hubs, "hubs")
-    stars = entries.join(hubs, "bucket").filter("hub != node").filter(_can_match(share))
-    return hubs, stars.select("hub", "node").distinct()
-
-
-def _others(entries: DataFrame, hubs: DataFrame, components: DataFrame, share: Fraction) -> DataFrame:
-    """Pairs of a bucket that can be similar and are in different components.
-
-    Which sizes can match is settled before any two sets meet, so a bucket of
-    many sets that are not quite similar costs no more than its rows.
-    """
-    labelled = entries.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    home = hubs.join(components, F.col("hub") == F.col("node"), "left").select("bucket", F.coalesce("component", "hub").alias("home"))
-    labelled = labelled.join(home, "bucket").withColumn("away", F.col("component") != F.col("home"))
-    shape = ["size", "most", "scans", "away"]
-    labelled = written(labelled.select("bucket", "node", "component", *shape), "labelled-entries")
-    shapes = labelled.select("bucket", *shape).distinct()
-    strays = labelled.filter("away").select("bucket").distinct()
-    shapes = written(shapes.join(strays, "bucket", "left_semi"), "shapes")
-    hub_shape = [f"hub_{name}" for name in shape]
-    matches = shapes.join(shapes.toDF("bucket", *hub_shape), "bucket")
-    matches = written(matches.filter("hub_away and (scans or hub_scans)").filter(_can_match(share)), "matching-shapes")
-    hub_side = labelled.toDF("bucket", "hub", "hub_component", *hub_shape)
-    pairs = matches.join(hub_side, ["bucket", *hub_shape]).join(labelled, ["bucket", *shape])
-    return pairs.filter("component != hub_component and (hub < node or not away)").select("hub", "node").distinct()
+    return in_company(written(subsets.unionByName(lists), "entries"), "bucket", "scans")
 
 
 def similar_texts(
@@ -188,11 +141,7 @@ def similar_texts(
     sets = shingle_table(texts.join(similar, "id", "left_semi"), width).select("id", "n_shingles", "shingles").distinct()
     sets = written(sets, "sets")
 
-    entries = _buckets(_rarest(sets, share), share)
-    hubs, stars = _stars(entries, share)
-    links = written(similar_pairs(stars, sets, share), "links")
-    others = _others(entries, hubs, connected_components(links), share)
-    links = links.unionByName(similar_pairs(others, sets, share))
+    links = similar_in_buckets(_buckets(_rarest(sets, share), share), sets, share)
     # Equal sets, and all texts of one id, are linked through their id.
     copies = rows.filter("id is not null").join(nodes, ["set_a", "set_b", "n_shingles"]).filter("id != node")
     links = links.unionByName(copies.select(F.col("id").alias("hub"), "node"))
