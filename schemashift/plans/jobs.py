@@ -595,7 +595,12 @@ def collision_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seed_reference_data(spark: SparkSession, root: str) -> DataFrame:
-    """Default curriculum, grade system, grades and levels the target lacks."""
+    """Default curriculum, grade system, grades and levels the target lacks,
+    written to a fresh run folder in the order in which they depend on each
+    other."""
+    out = new_run_dir(spark, "seed_reference_data")
+    for name, rows in runner.reference_tables(spark, _plan(spark, root)).items():
+        rows.write.mode("errorifexists").parquet(f"{out}/{name}")
     return D.seed_reference_data(spark, read_table(spark, root, "target_curriculums")).orderBy("seq").drop("seq")
 
 

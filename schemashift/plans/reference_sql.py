@@ -395,7 +395,7 @@ sv AS (
      + CASE WHEN coalesce(_tu IN ('PRIVATE', 'PUBLIC', 'INTERNATIONAL'), false) THEN 0 ELSE 1 END
      + CASE WHEN _cb THEN 1 ELSE 0 END)::INT AS warning_count,
     CASE WHEN _es IN ('kept', 'repaired') THEN _ec ELSE email END AS email_fixed,
-    _pfix AS phone_fixed,
+    coalesce(_pfix, phone) AS phone_fixed,
     CASE WHEN _tu IN ('PRIVATE', 'PUBLIC', 'INTERNATIONAL') THEN _tu ELSE 'PRIVATE' END AS type_fixed,
     CASE WHEN _cb THEN {code_of('schoolName')} ELSE schoolCode END AS code_fixed,
     _lvl::INT AS level_fixed

@@ -7,6 +7,8 @@ A run folder holds one sub-folder per step and attempt::
     <run>/steps/<step>/<attempt>/_crosswalk/  written last: the step's commit
     <run>/outcomes, issues, quarantine, audits/, reconcile
     <run>/_manifest                       written last: the run is complete
+    <run>/changes/<number>/<table>/       later versions of rows the run wrote
+    <run>/rollbacks/<attempt>/            target tables without the run's rows
 
 Tables are written parents before children. A step counts as done only
 when its crosswalk part is committed, so users and their role rows land
@@ -14,13 +16,15 @@ together or not at all: an attempt that died half-way is ignored, and the
 rerun writes a fresh attempt folder (nothing is ever deleted). A rerun reads
 the crosswalk of all committed attempts and loads only the rows it lacks,
 whether the run stopped before them or they arrived since. They refer to the
-ids the crosswalk holds, and new ids continue after those.
+ids the crosswalk holds, and new ids continue after those. Nothing that a
+rollback lists counts as committed any more.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +36,11 @@ from schemashift.plans.school import SchoolMigration
 from schemashift.sources.sinks import path_exists, publish_manifest
 
 STEPS = ("reference", "schools", "people")
+# The target tables that the steps write.
+WRITTEN_TABLES = (
+    "grade_systems", "grades", "curriculums", "class_levels", "schools", "academic_years", "users",
+    "school_admins", "teachers", "parents", "school_classes", "students", "student_parents",
+)
 CROSSWALK_SCHEMA = "entity string, source_id string, target_id long, school_id long"
 
 
@@ -45,22 +54,38 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_attempts(spark: SparkSession, run_dir: str) -> dict[str, list[str]]:
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Folders directly under ``path`` in the order of their names."""
+    hpath, fs = _fs(spark, path)
+    return sorted(status.getPath().toString() for status in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def rolled_back(spark: SparkSession, run_dir: str) -> set[str]:
+    """Folders whose rows a rollback took out of the target again."""
+    done = [f"{f}/_undone" for f in subfolders(spark, f"{run_dir}/rollbacks") if path_exists(spark, f"{f}/_undone/_SUCCESS")]
+    # One row per committed step folder.
+    return {row.folder for path in done for row in spark.read.schema("folder string").parquet(path).collect()}
+
+
+def committed_attempts(spark: SparkSession, run_dir: str, steps: Sequence[str] = STEPS) -> dict[str, list[str]]:
     """Step name to the folders of its committed attempts."""
-    done: dict[str, list[str]] = {}
-    for step in STEPS:
-        hpath, fs = _fs(spark, f"{run_dir}/steps/{step}")
-        if not fs.exists(hpath):
-            continue
-        for status in fs.listStatus(hpath):
-            folder = status.getPath().toString()
-            if path_exists(spark, f"{folder}/_crosswalk/_SUCCESS"):
+    undone, done = rolled_back(spark, run_dir), {}
+    for step in steps:
+        for folder in subfolders(spark, f"{run_dir}/steps/{step}"):
+            if folder not in undone and path_exists(spark, f"{folder}/_crosswalk/_SUCCESS"):
                 done.setdefault(step, []).append(folder)
     return done
 
 
-def _folders(spark: SparkSession, run_dir: str) -> list[str]:
-    return [folder for folders in committed_attempts(spark, run_dir).values() for folder in folders]
+def committed_changes(spark: SparkSession, run_dir: str) -> list[str]:
+    """Folders of changed rows, oldest first."""
+    undone = rolled_back(spark, run_dir)
+    folders = subfolders(spark, f"{run_dir}/changes")
+    return [f for f in folders if f not in undone and path_exists(spark, f"{f}/_done/_SUCCESS")]
+
+
+def _folders(spark: SparkSession, run_dir: str, steps: Sequence[str] = STEPS) -> list[str]:
+    return [folder for folders in committed_attempts(spark, run_dir, steps).values() for folder in folders]
 
 
 def with_written(spark: SparkSession, table: DataFrame | None, run_dir: str, name: str) -> DataFrame | None:
@@ -72,17 +97,20 @@ def with_written(spark: SparkSession, table: DataFrame | None, run_dir: str, nam
     return table.unionByName(written.join(table.select("id"), "id", "left_anti"), allowMissingColumns=True)
 
 
-def resumed_plan(spark: SparkSession, plan: SchoolMigration, run_dir: str) -> SchoolMigration:
-    """The plan for what ``run_dir`` still lacks, or ``plan`` for a new run."""
+def resumed_plan(spark: SparkSession, plan: SchoolMigration, run_dir: str, mapped: DataFrame | None = None) -> SchoolMigration:
+    """The plan for what ``run_dir`` still lacks, or ``plan`` for a new run.
+    ``mapped`` are the rows of its crosswalk that new rows may refer to, all
+    unless given."""
     if not committed_attempts(spark, run_dir):
         return plan
     tables = dict(plan.t)
     for name in ("users", "schools", "curriculums", "academic_years"):
         tables[f"target_{name}"] = with_written(spark, plan.t[f"target_{name}"], run_dir, name)
-    classes = with_written(spark, None, run_dir, "school_classes")
-    if classes is not None:
-        tables["school_classes"] = classes
-    return plan.resumed(tables, read_crosswalk(spark, run_dir))
+    for name in ("school_classes", "students"):
+        written = read_step_table(spark, run_dir, name)
+        if written is not None:
+            tables[name] = written
+    return plan.resumed(tables, read_crosswalk(spark, run_dir) if mapped is None else mapped)
 
 
 def read_crosswalk(spark: SparkSession, run_dir: str) -> DataFrame:
@@ -94,17 +122,28 @@ def read_crosswalk(spark: SparkSession, run_dir: str) -> DataFrame:
     return out
 
 
-def read_step_table(spark: SparkSession, run_dir: str, table: str) -> DataFrame | None:
-    """Rows all committed steps added to ``table``, or None."""
-    frames = [spark.read.parquet(f"{f}/{table}") for f in _folders(spark, run_dir) if path_exists(spark, f"{f}/{table}/_SUCCESS")]
+def read_step_table(spark: SparkSession, run_dir: str, table: str, steps: Sequence[str] = STEPS) -> DataFrame | None:
+    """Rows that all committed steps added to ``table``, in their latest
+    version, or None."""
+
+    def parts(folders: list[str]) -> list[DataFrame]:
+        return [spark.read.parquet(f"{f}/{table}") for f in folders if path_exists(spark, f"{f}/{table}/_SUCCESS")]
+
+    frames = parts(_folders(spark, run_dir, steps))
     if not frames:
         return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    out = reduce(DataFrame.unionByName, frames)
+    for changed in parts(committed_changes(spark, run_dir)):
+        out = out.join(changed.select("id"), "id", "left_anti").unionByName(changed)
     return out
 
 
+def target_table(spark: SparkSession, tables: Mapping[str, DataFrame], run_dir: str, name: str) -> DataFrame | None:
+    """A table of the target as the run left it: earlier rows and the run's."""
+    earlier = f"target_{name}"
+    return with_written(spark, tables[earlier] if earlier in tables else None, run_dir, name)
+
+
 def reference_tables(spark: SparkSession, plan: SchoolMigration) -> dict[str, DataFrame]:
     """Seeded rows the target lacks, in dependency order."""
     seeds = seed_reference_data(spark, plan.t["target_curriculums"])
@@ -185,7 +224,8 @@ def preflight_report(t: Mapping[str, DataFrame]) -> DataFrame:
 def write_steps(spark: SparkSession, plan: SchoolMigration, run_dir: str, steps: tuple[str, ...], attempt: str) -> dict[str, str]:
     """Write the given steps' new rows, each table in its own folder and the
     step's crosswalk part last. A committed step without new rows is not
-    written again. Returns the steps skipped for that reason."""
+    written again. Returns the steps skipped for that reason, with their last
+    folder."""
     done, skipped = committed_attempts(spark, run_dir), {}
     for step in STEPS:
         if step not in steps:
@@ -193,12 +233,12 @@ def write_steps(spark: SparkSession, plan: SchoolMigration, run_dir: str, steps:
         folder = f"{run_dir}/steps/{step}/{attempt}"
         tables, crosswalk = step_tables(spark, plan, step)
         if step in done and crosswalk.isEmpty():
-            skipped[step] = folder
+            skipped[step] = done[step][-1]
             continue
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{folder}/{name}")
         crosswalk.write.mode("errorifexists").parquet(f"{folder}/_crosswalk")
-    return done
+    return skipped
 
 
 def run_preflight(spark: SparkSession, plan: SchoolMigration, run_dir: str, attempt: str, on_error: str) -> DataFrame:
@@ -245,7 +285,7 @@ def write_run(
     attempt = uuid.uuid4().hex[:12]
     run_preflight(spark, plan, run_dir, attempt, on_error)
     plan = resumed_plan(spark, plan, run_dir)
-    done = write_steps(spark, plan, run_dir, STEPS, attempt)
+    skipped = write_steps(spark, plan, run_dir, STEPS, attempt)
 
     out = f"{run_dir}/attempts/{attempt}"
     plan.outcomes.write.mode("errorifexists").parquet(f"{out}/outcomes")
@@ -260,7 +300,7 @@ def write_run(
     reconcile_written(spark, t, run_dir).write.mode("errorifexists").parquet(f"{out}/reconcile")
 
     manifest = spark.createDataFrame(
-        [(attempt, s, s in done) for s in STEPS], "attempt string, step string, skipped boolean"
+        [(attempt, s, s in skipped) for s in STEPS], "attempt string, step string, skipped boolean"
     )
     publish_manifest(spark, manifest, out)
     return spark.read.parquet(f"{out}/outcomes")

@@ -44,7 +44,12 @@ def _null(dtype: str) -> Column:
     return F.lit(None).cast(dtype)
 
 
-def _highest_id(table: DataFrame) -> Column:
+def class_name() -> Column:
+    """The name of the class a student goes to, by its old class id."""
+    return F.concat(F.lit("Migrated Class - "), F.coalesce(F.col("classId"), F.lit("Default")))
+
+
+def highest_id(table: DataFrame) -> Column:
     """The table's highest ``id`` (0 when empty) as a scalar subquery:
     computed once, then read as a constant by every row, with no join."""
     return table.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
@@ -58,7 +63,7 @@ class SchoolMigration:
     ``mapped`` is the crosswalk of earlier runs into the same target. Rows it
     holds are not loaded again: they keep their ids, new rows refer to them,
     and new ids continue after theirs. ``tables`` must then hold the target
-    as those runs left it, with their ``school_classes``."""
+    as those runs left it, with their ``school_classes`` and ``students``."""
 
     def __init__(
         self,
@@ -159,7 +164,7 @@ class SchoolMigration:
             Q.count_severity(F.col("issues"), "error").alias("error_count"),
             Q.count_severity(F.col("issues"), "warning").alias("warning_count"),
             F.when(F.col("_e_status").isin("kept", "repaired"), F.col("_e_clean")).otherwise(F.col("email")).alias("email_fixed"),
-            F.col("_p_fix").alias("phone_fixed"),
+            F.coalesce(F.col("_p_fix"), F.col("phone")).alias("phone_fixed"),
             C.enum_clean(F.col("type")).alias("type_fixed"),
             F.when(F.col("_code_blank"), C.generated_code(F.col("schoolName"), self.as_of)).otherwise(F.col("schoolCode")).alias("code_fixed"),
             F.col("_lvl").alias("level_fixed"),
@@ -237,7 +242,7 @@ class SchoolMigration:
     @cached_property
     def assign_surrogate_keys(self) -> DataFrame:
         """Loaded schools with ``id`` = the target's highest id + load position."""
-        return self.school_rank.withColumn("id", (_highest_id(self.t["target_schools"]) + F.col("load_pos")).cast("long"))
+        return self.school_rank.withColumn("id", (highest_id(self.t["target_schools"]) + F.col("load_pos")).cast("long"))
 
     @cached_property
     def uniquify_by_id(self) -> DataFrame:
@@ -397,7 +402,7 @@ class SchoolMigration:
             C.gender_class(F.col("gender")).alias("gender"),
             C.start_of_year(self.as_of, self.student_age).alias("date_of_birth"),
             self.as_of.alias("enrollment_date"),
-            F.concat(F.lit("Migrated Class - "), F.coalesce(F.col("classId"), F.lit("Default"))).alias("class_name"),
+            class_name().alias("class_name"),
             F.lit(True).alias("is_enrolled"),
             F.lit(True).alias("is_active"),
             F.lit(False).alias("is_deleted"),
@@ -558,16 +563,15 @@ class SchoolMigration:
     def student_clashes(self) -> DataFrame:
         """Students whose admission number an earlier student (load order) of
         the same school already holds."""
-        st = self.load_order.where(F.col("type") == "STUDENT").select("source_id", "school_source_id", "load_rank")
+        st = self.load_order.where(F.col("type") == "STUDENT").select("source_id", "school_source_id", "school_id", "load_rank")
         st = st.join(self.project_students.select("source_id", "admission_number"), "source_id")
         numbered = K.number_within(st, ["school_source_id", "admission_number"], "load_rank", "_n")
         clashes = numbered.where(F.col("_n") > 0).select("source_id")
-        done = self._mapped_ids("student")
-        if done is None:
+        if "students" not in self.t:
             return clashes
-        held = self.active_students.join(done, F.col("id") == F.col("_old_id"), "left_semi")
-        held = held.select(F.col("schoolId").alias("school_source_id"), F.col("studentAdmissionNumber").alias("admission_number"))
-        return clashes.union(st.join(held, ["school_source_id", "admission_number"], "left_semi").select("source_id")).distinct()
+        # Numbers stay with the students who have them in the target, deleted ones too.
+        held = self.t["students"].select("school_id", "admission_number")
+        return clashes.union(st.join(held, ["school_id", "admission_number"], "left_semi").select("source_id")).distinct()
 
     @cached_property
     def people(self) -> DataFrame:
@@ -578,7 +582,7 @@ class SchoolMigration:
         df = df.withColumn("migrated", ~(F.coalesce(F.col("_clash"), F.lit(False)) & (F.col("type") == "STUDENT"))).drop("_clash")
         # Frozen once: users, role rows, classes, links and the crosswalk all
         # read it, and a reliable checkpoint survives lost executors.
-        return df.withColumn("user_id", _highest_id(self.t["target_users"]) + F.col("load_rank")).checkpoint(eager=True)
+        return df.withColumn("user_id", highest_id(self.t["target_users"]) + F.col("load_rank")).checkpoint(eager=True)
 
     # ------------------------------------------------------------ outcomes
 
@@ -714,7 +718,7 @@ class SchoolMigration:
         created = self.ensure_academic_years.where(F.col("created"))
         ranked = K.dense_rank(created, [F.col("school_id").asc()], "_pos")
         return ranked.select(
-            (_highest_id(self.t["target_academic_years"]) + F.col("_pos")).alias("id"), "name", "start_date", "end_date", "school_id", "is_active", "school_ref"
+            (highest_id(self.t["target_academic_years"]) + F.col("_pos")).alias("id"), "name", "start_date", "end_date", "school_id", "is_active", "school_ref"
         )
 
     @cached_property
@@ -742,7 +746,7 @@ class SchoolMigration:
             wanted = wanted.join(existing.select("school_id", F.col("name").alias("class_name")), ["school_id", "class_name"], "left_anti")
         ranked = K.dense_rank(wanted, [F.col("school_id").asc(), F.col("class_name").asc()], "id")
         if existing is not None:
-            ranked = ranked.withColumn("id", F.col("id") + _highest_id(existing))
+            ranked = ranked.withColumn("id", F.col("id") + highest_id(existing))
         return ranked.select("id", F.col("class_name").alias("name"), "school_id", F.col("class_template_id").alias("class_id"), "academic_year_id")
 
     @cached_property
