@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+# Characters of a long value that are permuted together.
+CODE_BLOCK = 256
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
 
 
@@ -96,8 +98,8 @@ class Pseudonymizer:
         digits = re.sub(r"\D", "", text)
         if not 10 <= len(digits) <= 15:
             return None
-        # The last nine digits change, so prefix and country code stay.
-        return _refill(text, digits[:-9] + self._digits(digits[-9:], f"phone {digits[:-9][-3:]}"))
+        # The last nine digits change, alike with and without a country code.
+        return _refill(text, digits[:-9] + self._digits(digits[-9:], "phone"))
 
     def address(self, text: str) -> str | None:
         parts = [int(part) for part in text.split(".")]
@@ -123,12 +125,24 @@ class Pseudonymizer:
         return f"{self._permute(int(text, 16), 16 ** len(text), 'digest'):0{len(text)}x}"
 
     def code(self, text: str) -> str:
-        """Permute letters and digits among those of the same kind and place."""
+        """Permute letters and digits among those of the same kind and place.
+
+        Long values change block by block, each in an order that the block before
+        it chooses as well.
+        """
+        blocks, before = [text[i : i + CODE_BLOCK] for i in range(0, len(text), CODE_BLOCK)], ""
+        changed = []
+        for block in blocks:
+            changed.append(self._code_block(block, before))
+            before = changed[-1] if self._inverse else block
+        return "".join(changed)
+
+    def _code_block(self, text: str, before: str) -> str:
         kinds = [next((a for a in _ALPHABETS if c in a), c) for c in text]
         number, size = 0, 1
         for c, kind in zip(text, kinds, strict=True):
             number, size = number * len(kind) + kind.index(c), size * len(kind)
-        number = self._permute(number, size, "code " + "".join(kind[0] for kind in kinds))
+        number = self._permute(number, size, f"code {before}" + "".join(kind[0] for kind in kinds))
         new = []
         for kind in reversed(kinds):
             number, i = divmod(number, len(kind))
@@ -157,7 +171,7 @@ _FORMATS: dict[str, tuple[str, str]] = {
     "date": (r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w-]|[./]\d)", "day"),
     "ip": (r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)", "address"),
     "card": (r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w]|-\d)", "card"),
-    "phone": (r"(?<![\w+])(?:\+\d{1,3}[ -.]?(?:\(\d{1,4}\)[ -]?)?\d(?:[ .-]?\d){5,11}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?!\w|-\d)", "phone"),
+    "phone": (r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ -]?)?\d(?:[ .-]?\d){5,11}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})(?!\w|-\d)", "phone"),
     "email": (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9](?:[A-Za-z0-9._%+-]*)(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)", "code"),
     "key": (r"(?<=\bAKIA)[A-Z0-9]{16}\b", "code"),
     "digest": (r"(?<![0-9A-Za-z])(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,64}(?![0-9A-Za-z])", "digest"),

@@ -19,6 +19,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 # The splitting rule of byte-level vocabularies of this family.
 PIECES = regex.compile(
@@ -179,7 +180,9 @@ class TokenEncoder:
 
     The merges of these vocabularies are numbered in rank order, so the ids
     serve as ranks for `tiktoken`, which gives the same ids several times
-    faster. A vocabulary that is numbered otherwise is refused.
+    faster. A vocabulary that is numbered otherwise is refused. Texts that
+    `tiktoken` gives up on, such as a million spaces in a row, go to
+    `tokenizers` itself.
     """
 
     def __init__(self, vocabulary: bytes):
@@ -201,9 +204,14 @@ class TokenEncoder:
             },
             special_tokens=special,
         )
+        self._vocabulary, self._patient = vocabulary, None
 
     def __call__(self, text: str) -> np.ndarray:
-        return self._encoding.encode_to_numpy(text, allowed_special="all")
+        try:
+            return self._encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            self._patient = self._patient or Tokenizer.from_buffer(self._vocabulary)
+            return np.array(self._patient.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 @functools.lru_cache(maxsize=2)

@@ -53,7 +53,7 @@ _NOISY = re.compile(
     # single letters set apart, at least four
     rf"(?<!\S)[a-z{_SIGNS}](?:[ .*_-][a-z{_SIGNS}]){{3,}}(?![a-z0-9])"
     # letters mixed with signs
-    rf"|(?<![\w{_SIGNS}])(?=[{_SIGNS}]*[a-z]+[{_SIGNS}]|[{_SIGNS}]+[a-z])[a-z{_SIGNS}]{{3,40}}(?![\w{_SIGNS}=/])"
+    rf"|(?<![\w{_SIGNS}])(?=[{_SIGNS}]*[a-z]+[{_SIGNS}]|[{_SIGNS}]+[a-z])[a-z{_SIGNS}]{{3,}}(?![\w{_SIGNS}=/])"
     # a letter three times or more
     r"|\b[a-z]*([a-z])\1\1[a-z]*\b"
 )
@@ -73,7 +73,8 @@ class CharacterModel:
     def restore(self, noisy: str) -> str:
         """The likeliest plain spelling of a lower-case ASCII run."""
         spaced = len(noisy) > 1 and noisy[1] in " .*_-" and len(noisy) % 2 == 1
-        paths = {(0, 0): (0.0, "")}
+        # Per last two letters: the cost and spelling so far, as a chain of its parts.
+        paths = {(0, 0): (0.0, None)}
         for unit in re.finditer(r"(.)\1*", noisy[::2] if spaced else noisy):
             sign, times = unit[1], len(unit[0])
             letters = STANDS_FOR.get(sign, sign)
@@ -85,8 +86,8 @@ class CharacterModel:
                     choices.append((letter, price + REPEAT_COST * (1 if times > 2 else 4)))
             if spaced:
                 choices += [(" " + written_as, price + SPACE_COST) for written_as, price in choices]
-            after: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in paths.items():
+            after: dict[tuple[int, int], tuple[float, tuple]] = {}
+            for (a, b), (cost, spelling) in paths.items():
                 for written_as, price in choices:
                     total, x, y = cost + price, a, b
                     for letter in written_as:
@@ -94,9 +95,14 @@ class CharacterModel:
                         total += float(self.cost[x, y, z])
                         x, y = y, z
                     if (x, y) not in after or total < after[x, y][0]:
-                        after[x, y] = (total, text + written_as)
+                        after[x, y] = (total, (spelling, written_as))
             paths = after
-        return min((cost + float(self.cost[a, b, 0]), text) for (a, b), (cost, text) in paths.items())[1]
+        last = min(paths, key=lambda state: (paths[state][0] + float(self.cost[*state, 0]), state))
+        spelling, parts = paths[last][1], []
+        while spelling:
+            spelling, part = spelling
+            parts.append(part)
+        return "".join(reversed(parts))
 
     def restore_text(self, text: str) -> str:
         """A lower-case copy of `text` with every noisy run restored."""

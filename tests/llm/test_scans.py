@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from schemashift.llm.leaks import best_match, find_leaks
 from schemashift.llm.licenses import scan_licenses
 from schemashift.llm.pseudonyms import Permutation, Pseudonymizer, luhn_digit, pseudonymize
 from schemashift.llm.quality import apply_quality_rules
-from schemashift.llm.toxicity import fit_toxicity, score_toxicity
+from schemashift.llm.toxicity import CharacterModel, fit_toxicity, score_toxicity
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -143,3 +144,19 @@ def test_without_labels_nothing_is_toxic(spark):
     docs = docs_of(spark, ["a", None])
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert all(r.score < 0.5 for r in score_toxicity(docs, model).collect())
+
+
+def test_long_values_and_both_phone_forms_have_pseudonyms():
+    # Made up for the test.
+    one, other = Pseudonymizer(b"key"), Pseudonymizer(b"key", inverse=True)
+    text = "password=" + "aB3-" * 25_000 + " call 988-555-2485 or +1 988-555-2485, not +100*1234567890"
+    changed, kinds = one(text)
+    assert kinds == ["password", "phone", "phone"] and len(changed) == len(text) and other(changed)[0] == text
+    assert changed.split(" call ")[1].split(" or ")[0] == changed.split("+1 ")[1].split(",")[0]
+    assert changed.endswith("+100*1234567890")
+
+
+def test_long_disguised_runs_are_restored():
+    model = CharacterModel(np.zeros(0, np.int64), np.zeros(0))
+    assert model.restore_text("x " + "id10t" * 40 + " y").count("1") == 0
+    assert len(model.restore_text("a1" * 50_000)) == 100_000

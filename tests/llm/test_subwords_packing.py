@@ -70,3 +70,9 @@ def test_exchange_never_needs_more_bins_and_fills_what_can_be_filled():
         bins = pack_sizes(sizes, 100)
         assert sorted(i for b in bins for i in b) == list(range(len(sizes)))
         assert all(0 < sum(sizes[i] for i in b) <= 100 for b in bins)
+
+
+def test_long_runs_of_spaces_are_encoded():
+    with open(PATH, "rb") as file:
+        encode = token_encoder(file.read())
+    assert encode(" " * 2_000_000).sum() > 0
