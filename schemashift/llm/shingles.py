@@ -19,7 +19,7 @@ _LOWER[65:91] += 32
 VISIBLE = np.ones(256, dtype=bool)
 VISIBLE[[9, 10, 11, 12, 13, 32]] = False
 LETTERS_DIGITS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
-_BLOCK_BYTES = 1 << 21
+_BLOCK_BYTES = 1 << 19
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -88,7 +88,7 @@ def word_hashes(
 def text_blocks(texts: pa.Array):
     """Cut an Arrow text column into (first row, bytes, text starts) blocks.
 
-    Blocks hold about 2 MB, or one longer text, so memory does not grow with
+    Blocks hold about 0.5 MB, or one longer text, so memory does not grow with
     the batch. NULL counts as an empty text.
     """
     if isinstance(texts, pa.ChunkedArray):
