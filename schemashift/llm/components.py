@@ -11,7 +11,8 @@ from schemashift.llm.storage import written
 
 # Hubs are compared first while more pairs than this, per entry, are left.
 FEW_PAIRS = 8
-# Nodes of a large bucket that one task compares with all others of it.
+# Nodes of a large bucket that one task compares with all others of it. Larger
+# buckets are cut into finer ones first.
 DEALT_NODES = 256
 
 
@@ -46,21 +47,25 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
-    """Entries (bucket, node, size) of buckets with two nodes or more, with a rank.
+    """Entries (bucket, node, ...) of buckets with two nodes or more, without repeats.
 
-    A node's rank is the number of places it shares with others in all its
-    buckets. The original of many altered copies shares most.
+    `entries` may repeat. Most buckets hold one node, and their entries are
+    dropped before any other column is needed.
     """
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("places")).filter("places > 1")
+    ends = entries.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     # Written first, so that Spark can split a large bucket in the join.
-    shared = written(entries.join(written(sizes, "bucket-sizes"), "bucket"), "shared-buckets")
-    ranks = written(shared.groupBy("node").agg(F.sum("places").alias("rank")), "bucket-ranks")
-    return written(shared.select("bucket", "node", "size").join(ranks, "node"), "ranked-buckets")
+    shared = written(ends.filter("low < high").select("bucket"), "shared-buckets")
+    return written(entries.join(shared, "bucket").distinct(), "shared-entries")
 
 
-def _fits(size: str, other: str, min_share: float) -> Column:
-    """Whether two sizes are close enough for sets or lines that share `min_share`."""
-    return F.least(size, other) >= F.greatest(size, other) * F.lit(min_share) - 1e-9
+def ranked(entries: DataFrame) -> DataFrame:
+    """Entries with a rank, the number of places a node shares in all its buckets.
+
+    The original of many altered copies shares most.
+    """
+    places = written(entries.groupBy("bucket").agg(F.count("*").alias("places")), "bucket-sizes")
+    ranks = entries.join(places, "bucket").groupBy("node").agg(F.sum("places").alias("rank"))
+    return written(entries.join(written(ranks, "bucket-ranks"), "node"), "ranked-entries")
 
 
 def _labelled(entries: DataFrame, components: DataFrame) -> DataFrame:
@@ -68,8 +73,8 @@ def _labelled(entries: DataFrame, components: DataFrame) -> DataFrame:
     return entries.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _pairs_apart(entries: DataFrame, min_share: float) -> DataFrame:
-    """All pairs (hub, node) that share a bucket but no component.
+def _pairs_apart(entries: DataFrame, fits: Callable[[Column, Column], Column]) -> DataFrame:
+    """All pairs (hub, node) that share a bucket but no component, and fit.
 
     The nodes of a large bucket are dealt to several groups, each of which
     meets the whole bucket.
@@ -77,34 +82,41 @@ def _pairs_apart(entries: DataFrame, min_share: float) -> DataFrame:
     deals = F.ceil(F.col("places") / DEALT_NODES)
     one = entries.select(
         "bucket", F.pmod(F.xxhash64("node"), deals).alias("deal"), F.col("node").alias("hub"),
-        F.col("size").alias("hub_size"), F.col("component").alias("hub_component"),
+        F.col("shape").alias("hub_shape"), F.col("component").alias("hub_component"),
     )
     other = entries.withColumn("deal", F.explode(F.sequence(F.lit(0).cast("long"), deals - 1)))
     pairs = one.join(other, ["bucket", "deal"]).filter("hub < node and hub_component != component")
-    return pairs.filter(_fits("size", "hub_size", min_share)).select("hub", "node").distinct()
+    return pairs.filter(fits(F.col("shape"), F.col("hub_shape"))).select("hub", "node").distinct()
 
 
 def linked_components(
-    entries: DataFrame, min_share: float, confirmed: Callable[[DataFrame], DataFrame]
+    entries: DataFrame,
+    fits: Callable[[Column, Column], Column],
+    confirmed: Callable[[DataFrame], DataFrame],
+    finer: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Components of the nodes that share a bucket and are similar.
 
-    `entries` come from `shared_buckets`; `confirmed` keeps the similar ones of
-    some pairs (hub, node), whose sizes must differ by no more than
-    `min_share` allows.
+    `entries` (bucket, node, shape, rank) come from `ranked`. `fits` tells from
+    two shapes whether their nodes can be similar, and `confirmed` keeps the
+    similar ones of some pairs (hub, node).
+
+    First, all nodes of a bucket are compared with one hub, the node of highest
+    rank, and those not connected with it elect the next, as long as that
+    halves the pairs left. This joins large groups of copies in few
+    comparisons. Then every pair of a bucket that is still in two components is
+    compared, so no link within it is missed.
 
-    First, all nodes of a bucket are compared with one hub, the node that
-    shares most buckets with others, and those not connected with it elect the
-    next, as long as that halves the pairs left. This joins large groups of
-    copies in few comparisons. Then every pair of a bucket that is still in two
-    components is compared, so no link within it is missed.
+    What is left of buckets with more than `DEALT_NODES` nodes goes to `finer`,
+    if given. It returns the same entries in smaller buckets, of which any two
+    similar nodes of one bucket share one.
     """
     total, electors, found, before = entries.count(), entries, None, float("inf")
     while True:
-        hub = F.max(F.struct("rank", "node", "size")).alias("hub")
-        hubs = electors.groupBy("bucket").agg(hub).selectExpr("bucket", "hub.node as hub", "hub.size as hub_size")
+        hub = F.max(F.struct("rank", "node", "shape")).alias("hub")
+        hubs = electors.groupBy("bucket").agg(hub).selectExpr("bucket", "hub.node as hub", "hub.shape as hub_shape")
         hubs = written(hubs, "hubs")
-        stars = electors.join(hubs, "bucket").filter("hub != node").filter(_fits("size", "hub_size", min_share))
+        stars = electors.join(hubs, "bucket").filter("hub != node").filter(fits(F.col("shape"), F.col("hub_shape")))
         links = written(confirmed(stars.select("hub", "node").distinct()), "links")
         found = links if found is None else found.unionByName(links)
         components = written(connected_components(found), "components")
@@ -120,9 +132,14 @@ def linked_components(
         hub_components = _labelled(hubs.select("bucket", F.col("hub").alias("node")), components)
         hub_components = hub_components.select("bucket", F.col("component").alias("hub_component"))
         electors = _labelled(electors, components).join(hub_components, "bucket").filter("component != hub_component")
-        electors = written(electors.select("bucket", "node", "size", "rank"), "electors")
+        electors = written(electors.select("bucket", "node", "shape", "rank"), "electors")
     if not left:
         return components
-    apart = written(labelled.join(parts.select("bucket", "places"), "bucket"), "open-entries")
-    links = written(confirmed(_pairs_apart(apart, min_share)), "links")
+    apart = labelled.join(parts.select("bucket", "places"), "bucket")
+    apart = written(apart.select("bucket", "node", "shape", "component", "places"), "open-entries")
+    if finer:
+        cut = finer(apart.filter(F.col("places") > DEALT_NODES).drop("places"))
+        places = written(cut.groupBy("bucket").agg(F.count("*").alias("places")).filter("places > 1"), "finer-buckets")
+        apart = apart.filter(F.col("places") <= DEALT_NODES).unionByName(cut.join(places, "bucket"))
+    links = written(confirmed(_pairs_apart(apart, fits)), "links")
     return written(connected_components(found.unionByName(links)), "components")
