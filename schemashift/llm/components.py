@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from schemashift.llm.storage import written
 
-# Hubs are compared first while more pairs than this, per entry, are left.
-FEW_PAIRS = 8
-# Nodes of a large bucket that one task compares with all others of it. Larger
-# buckets are cut into finer ones first.
+# Hubs are compared first while more pairs than this, per entry, are left. Most
+# pairs end with a look at two shapes, which costs less than a round of hubs.
+FEW_PAIRS = 64
+# Nodes of a large bucket that one task compares with all others of it.
 DEALT_NODES = 256
+# Larger buckets than this are cut into finer ones. Below, looking at the shapes
+# of all pairs costs less than the rows that a cut takes.
+CUT_NODES = 4096
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ def linked_components(
     comparisons. Then every pair of a bucket that is still in two components is
     compared, so no link within it is missed.
 
-    What is left of buckets with more than `DEALT_NODES` nodes goes to `finer`,
+    What is left of buckets with more than `CUT_NODES` nodes goes to `finer`,
     if given. It returns the same entries in smaller buckets, of which any two
     similar nodes of one bucket share one.
     """
@@ -137,9 +140,9 @@ def linked_components(
         return components
     apart = labelled.join(parts.select("bucket", "places"), "bucket")
     apart = written(apart.select("bucket", "node", "shape", "component", "places"), "open-entries")
-    if finer:
-        cut = finer(apart.filter(F.col("places") > DEALT_NODES).drop("places"))
+    if finer and parts.filter(F.col("places") > CUT_NODES).head(1):
+        cut = finer(apart.filter(F.col("places") > CUT_NODES).drop("places"))
         places = written(cut.groupBy("bucket").agg(F.count("*").alias("places")).filter("places > 1"), "finer-buckets")
-        apart = apart.filter(F.col("places") <= DEALT_NODES).unionByName(cut.join(places, "bucket"))
+        apart = apart.filter(F.col("places") <= CUT_NODES).unionByName(cut.join(places, "bucket"))
     links = written(confirmed(_pairs_apart(apart, fits)), "links")
     return written(connected_components(found.unionByName(links)), "components")
