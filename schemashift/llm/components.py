@@ -76,8 +76,10 @@ def _labelled(entries: DataFrame, components: DataFrame) -> DataFrame:
     return entries.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _pairs_apart(entries: DataFrame, fits: Callable[[Column, Column], Column]) -> DataFrame:
-    """All pairs (hub, node) that share a bucket but no component, and fit.
+def _pairs_apart(
+    entries: DataFrame, fits: Callable[[Column, Column], Column], needed: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """All pairs (hub, node) that share as many buckets as needed but no component, and fit.
 
     The nodes of a large bucket are dealt to several groups, each of which
     meets the whole bucket.
@@ -89,7 +91,9 @@ def _pairs_apart(entries: DataFrame, fits: Callable[[Column, Column], Column]) -
     )
     other = entries.withColumn("deal", F.explode(F.sequence(F.lit(0).cast("long"), deals - 1)))
     pairs = one.join(other, ["bucket", "deal"]).filter("hub < node and hub_component != component")
-    return pairs.filter(fits(F.col("shape"), F.col("hub_shape"))).select("hub", "node").distinct()
+    shapes = F.col("shape"), F.col("hub_shape")
+    pairs = pairs.filter(fits(*shapes)).select("hub", "node", needed(*shapes).alias("needed"))
+    return pairs.groupBy("hub", "node", "needed").count().filter("count >= needed").select("hub", "node")
 
 
 def linked_components(
@@ -97,6 +101,7 @@ def linked_components(
     fits: Callable[[Column, Column], Column],
     confirmed: Callable[[DataFrame], DataFrame],
     finer: Callable[[DataFrame], DataFrame] | None = None,
+    needed: Callable[[Column, Column], Column] = lambda one, two: F.lit(1),
 ) -> DataFrame:
     """Components of the nodes that share a bucket and are similar.
 
@@ -108,7 +113,8 @@ def linked_components(
     rank, and those not connected with it elect the next, as long as that
     halves the pairs left. This joins large groups of copies in few
     comparisons. Then every pair of a bucket that is still in two components is
-    compared, so no link within it is missed.
+    compared, so no link within it is missed. Where `needed` gives more than 1
+    for two shapes, only nodes that share so many buckets are compared then.
 
     What is left of buckets with more than `CUT_NODES` nodes goes to `finer`,
     if given. It returns the same entries in smaller buckets, of which any two
@@ -144,5 +150,5 @@ def linked_components(
         cut = finer(apart.filter(F.col("places") > CUT_NODES).drop("places"))
         places = written(cut.groupBy("bucket").agg(F.count("*").alias("places")).filter("places > 1"), "finer-buckets")
         apart = apart.filter(F.col("places") <= CUT_NODES).unionByName(cut.join(places, "bucket"))
-    links = written(confirmed(_pairs_apart(apart, fits)), "links")
+    links = written(confirmed(_pairs_apart(apart, fits, needed)), "links")
     return written(connected_components(found.unionByName(links)), "components")
