@@ -1,8 +1,9 @@
-"""Ready-to-run jobs over the target after a full migration.
+"""Ready-to-run jobs before, beside and after a full migration.
 
 Each function takes a session and the folder of tables (see
-``schemashift.plans.jobs``), migrates into a fresh run folder under the
-session's shared folder first, and works on what was written there.
+``schemashift.plans.jobs``). Those about the target migrate into a fresh run
+folder under the session's shared folder first, and work on what was written
+there.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from schemashift.functions import cleanse as C
 from schemashift.operators import profile as P
 from schemashift.operators import reconcile as R
 from schemashift.operators.groups import group_by_shared_values
-from schemashift.plans import attendance, runner, target
+from schemashift.plans import attendance, blocking, comparison, runner, streams, target
 from schemashift.plans.school import SchoolMigration
 from schemashift.session import new_run_dir
-from schemashift.sources.tables import SOURCE_TABLES, TARGET_TABLES, read_table, read_tables
+from schemashift.sources.tables import SOURCE_TABLES, TARGET_TABLES, read_table, read_tables, table_path
+from schemashift.streaming import cutover
 
 
 def _migrated(spark: SparkSession, root: str, job: str) -> tuple[SchoolMigration, str]:
@@ -88,3 +90,29 @@ def migration_report(spark: SparkSession, root: str) -> DataFrame:
     schools = plan.project_schools.select(F.col("source_id").alias("school_source_id"), "curriculum_id")
     rollup = R.school_rollup(schools, people.select("entity", "source_id", "school_source_id"), plan.bridge_links)
     return target.migration_report(spark, plan, run_dir, stats, rollup)
+
+
+def blocking_schools(spark: SparkSession, root: str) -> DataFrame:
+    """Faulty or missing schools with the people and marks they hold back."""
+    plan = SchoolMigration(read_tables(spark, root, SOURCE_TABLES + TARGET_TABLES))
+    return blocking.blocking_schools(plan, plan.t["class_register"])
+
+
+def migrate_streams(spark: SparkSession, root: str) -> DataFrame:
+    """Class streams and class histories loaded after the people, one row per
+    migrated student."""
+    plan, run_dir = _migrated(spark, root, "migrate_streams")
+    return streams.load_streams(spark, plan, run_dir)
+
+
+def compare_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values that a migration kept, altered, added or lost, by field."""
+    plan, run_dir = _migrated(spark, root, "compare_values")
+    return comparison.compare_values(spark, plan, run_dir)
+
+
+def cutover_watch(spark: SparkSession, root: str) -> DataFrame:
+    """Use of the old system per school and day, from the files of marks that
+    arrive in the folder, such as class_register-2.parquet."""
+    entries = cutover.take_in_entries(spark, table_path(root, "class_register*"), new_run_dir(spark, "cutover_watch"))
+    return cutover.use_by_day(entries)

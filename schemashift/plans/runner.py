@@ -36,6 +36,8 @@ from schemashift.plans.school import SchoolMigration
 from schemashift.sources.sinks import path_exists, publish_manifest
 
 STEPS = ("reference", "schools", "people")
+# Steps that may follow, each run by a job of its own.
+LATER_STEPS = ("attendance", "streams")
 # The target tables that the steps write.
 WRITTEN_TABLES = (
     "grade_systems", "grades", "curriculums", "class_levels", "schools", "academic_years", "users",
@@ -84,6 +86,15 @@ def committed_changes(spark: SparkSession, run_dir: str) -> list[str]:
     return [f for f in folders if f not in undone and path_exists(spark, f"{f}/_done/_SUCCESS")]
 
 
+def write_changes(spark: SparkSession, run_dir: str, tables: Mapping[str, DataFrame]) -> None:
+    """Write later versions of rows that the run wrote, by table name."""
+    out = f"{run_dir}/changes/{len(subfolders(spark, f'{run_dir}/changes')) + 1:06d}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{out}/{name}")
+    # Written last: readers skip a folder without it.
+    spark.range(1).write.parquet(f"{out}/_done")
+
+
 def _folders(spark: SparkSession, run_dir: str, steps: Sequence[str] = STEPS) -> list[str]:
     return [folder for folders in committed_attempts(spark, run_dir, steps).values() for folder in folders]
 

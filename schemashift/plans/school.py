@@ -757,7 +757,7 @@ class SchoolMigration:
             classes = classes.unionByName(self.t["school_classes"])
         classes = classes.select(F.col("id").alias("school_class_id"), F.col("school_id"), F.col("name").alias("class_name"))
         return self.project_students.join(ids, "source_id").join(classes, ["school_id", "class_name"]).select(
-            F.col("role_id").alias("id"), "user_id", "school_id", "school_class_id", "admission_number", "gender",
+            F.col("role_id").alias("id"), "user_id", "school_id", "school_class_id", _null("long").alias("stream_id"), "admission_number", "gender",
             "date_of_birth", "enrollment_date", "is_enrolled", "is_active", "is_deleted",
             self.as_of.alias("created_at"), self.as_of.alias("updated_at"),
         )

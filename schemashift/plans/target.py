@@ -129,7 +129,8 @@ def roll_back(spark: SparkSession, tables: Mapping[str, DataFrame], run_dir: str
         "table_name", "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"), "rows_after"
     )
     report.write.mode("errorifexists").parquet(f"{out}/report")
-    folders = [f for found in runner.committed_attempts(spark, run_dir).values() for f in found]
+    steps = runner.STEPS + runner.LATER_STEPS
+    folders = [f for found in runner.committed_attempts(spark, run_dir, steps).values() for f in found]
     folders += runner.committed_changes(spark, run_dir)
     # Written last: from here on the run is undone.
     spark.createDataFrame([(f,) for f in folders], "folder string").write.mode("errorifexists").parquet(f"{out}/_undone")
