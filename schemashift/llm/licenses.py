@@ -26,17 +26,47 @@ PHRASES: dict[str, str] = {
     "general public license": "gpl",
 }
 
-# Published grants and notices, in their own wording.
-TEMPLATES: dict[str, str] = {
-    "mit-grant": """[[Copyright {{12}}]] Permission is hereby granted, free of charge, to any person
-        obtaining a copy of this software and associated documentation files (the "Software"), to deal in
-        the Software without restriction, including without limitation the rights to use, copy, modify,
-        merge, publish, distribute, sublicense, and/or sell copies of the Software""",
-    "isc-grant": """Permission to use, copy, modify, and[[/or]] distribute this software for any purpose
-        with or without fee is hereby granted, provided that the above copyright notice and this permission
-        notice appear in all copies""",
-    "bsd-grant": """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met""",
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are
+    permitted provided that the following conditions are met: [[1.]] Redistributions of source code must retain
+    the above copyright notice, this list of conditions and the following disclaimer. [[2.]] Redistributions in
+    binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer
+    in the documentation and/or other materials provided with the distribution. """
+_BSD_NAMES = """[[3.]] Neither the name of {{12}} nor the names of its contributors may be used to endorse or
+    promote products derived from this software without specific prior written permission. """
+_BSD_DISCLAIMER = """This software is provided by {{10}} "as is" and any express or implied warranties,
+    including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose
+    are disclaimed. In no event shall {{10}} be liable for any direct, indirect, incidental, special, exemplary,
+    or consequential damages (including, but not limited to, procurement of substitute goods or services; loss of
+    use, data, or profits; or business interruption) however caused and on any theory of liability, whether in
+    contract, strict liability, or tort (including negligence or otherwise) arising in any way out of the use of
+    this software, even if advised of the possibility of such damage."""
+
+# Published licenses, in their whole wording.
+LICENSES: dict[str, str] = {
+    "mit-text": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+        and associated documentation files (the "Software"), to deal in the Software without restriction,
+        including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
+        and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
+        subject to the following conditions: The above copyright notice and this permission notice [[(including
+        the next paragraph)]] shall be included in all copies or substantial portions of the Software. The
+        Software is provided "as is", without warranty of any kind, express or implied, including but not limited
+        to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no event
+        shall {{10}} be liable for any claim, damages or other liability, whether in an action of contract, tort
+        or otherwise, arising from, out of or in connection with the Software or the use or other dealings in the
+        Software.""",
+    "isc-text": """Permission to use, copy, modify, and[[/or]] distribute this software for any purpose with or
+        without fee is hereby granted, provided that the above copyright notice and this permission notice appear
+        in all copies. The software is provided "as is" and {{10}} disclaims all warranties with regard to this
+        software including all implied warranties of merchantability and fitness. In no event shall {{10}} be
+        liable for any special, direct, indirect, or consequential damages or any damages whatsoever resulting
+        from loss of use, data or profits, whether in an action of contract, negligence or other tortious action,
+        arising out of or in connection with the use or performance of this software.""",
+    "bsd-2-clause-text": _BSD_CONDITIONS + _BSD_DISCLAIMER,
+    "bsd-3-clause-text": _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER,
+}
+
+# Published notices that point to a license.
+NOTICES: dict[str, str] = {
     "mit-notice": "[[{{2}} is]] released under the [[terms of the]] MIT License",
     "apache-2.0-notice": "Licensed under the [[terms of the]] Apache License, Version 2.0",
     "gpl-3.0-notice": """licensed under the [[terms of the]] GNU General Public License,
@@ -125,7 +155,8 @@ def _compiled(templates: tuple[tuple[str, str], ...]) -> dict[str, Template]:
 def scan_licenses(
     docs: DataFrame,
     phrases: Mapping[str, str] = PHRASES,
-    templates: Mapping[str, str] = TEMPLATES,
+    licenses: Mapping[str, str] = LICENSES,
+    notices: Mapping[str, str] = NOTICES,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -134,12 +165,14 @@ def scan_licenses(
     Returns per row: id, n_words; of the names in `phrases` n_base (places),
     first_word and last_word (their first and last start, NULL without any)
     and base_labels; labels with those of matching templates added; and score:
-    1 where a template matches, 0.5 where only a name stands, else 0. Labels
-    are distinct, sorted and comma-joined. A NULL text counts as empty. Other
-    columns are ignored.
+    1 where a text holds a whole license, 0.75 for a notice, 0.5 for a name
+    alone, else 0. A license with words changed, left out or put in between is
+    another license and does not match. Labels are distinct, sorted and
+    comma-joined. A NULL text counts as empty. Other columns are ignored. An
+    empty table gives no rows.
     """
     names = [(tuple(words_of(phrase.encode())), label) for phrase, label in phrases.items()]
-    rules = tuple(templates.items())
+    rules = (*licenses.items(), *notices.items())
     fields = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
 
     def scan_text(text: bytes, automata: dict[str, Template]) -> tuple:
@@ -157,7 +190,7 @@ def scan_licenses(
             starts += places
             base |= {label} if places else set()
         matched = {label for label, template in likely.items() if template.found_in(words)}
-        score = 1.0 if matched else 0.5 if base else 0.0
+        score = 1.0 if matched & licenses.keys() else 0.75 if matched else 0.5 if base else 0.0
         return (
             len(starts),
             min(starts, default=None),

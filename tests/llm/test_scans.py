@@ -41,22 +41,62 @@ def test_quality_measures_match_a_plain_count(spark, data_root):
     assert apply_quality_rules(docs_of(spark, odd).limit(0)).count() == 0
 
 
+MIT = """Copyright 2020 Jane Doe
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
+modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software
+is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES
+OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+CLAUSES = """* Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+* Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer
+  in the documentation and/or other materials provided with the distribution.
+"""
+NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+"""
+BSD = f"""Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+{CLAUSES}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT
+NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL
+THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
+OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
 def test_license_names_and_wording(spark):
     notice = "Licensed under the terms of the Apache\nLicense, Version 2.0"
-    grant = (
-        "Copyright 2020 Jane Doe. Permission is hereby granted, free of charge, to any person obtaining a copy of "
-        "this software and associated documentation files (the Software), to deal in the Software without "
-        "restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, "
-        "sublicense, and/or sell copies of the Software"
-    )
-    texts = [None, "", "limit license", "The MIT  License; mit-license", notice, grant, grant.replace("merge", "join")]
+    texts = [None, "", "limit license", "The MIT  License; mit-license", notice, MIT, MIT.replace("merge", "join")]
     rows = {r.doc_id: tuple(r)[1:] for r in scan_licenses(docs_of(spark, texts)).collect()}
     assert rows[0] == rows[1] == (0, 0, None, None, "", "", 0.0)
     assert rows[2] == (2, 0, None, None, "", "", 0.0)
     assert rows[3] == (5, 2, 1, 3, "mit", "mit", 0.5)
-    assert rows[4] == (11, 1, 6, 6, "apache", "apache,apache-2.0-notice", 1.0)
-    assert rows[5][4:] == ("", "mit-grant", 1.0)
+    assert rows[4] == (11, 1, 6, 6, "apache", "apache,apache-2.0-notice", 0.75)
+    assert rows[5][4:] == ("", "mit-text", 1.0)
     assert rows[6][4:] == ("", "", 0.0)  # one mandatory word differs
+    assert scan_licenses(docs_of(spark, texts).limit(0)).count() == 0
+
+
+def test_licenses_match_as_a_whole(spark):
+    # The last condition is made up for the test.
+    ban = "* Redistributions and use for commercial purposes are not permitted.\n"
+    texts = [
+        BSD, BSD.replace(CLAUSES, CLAUSES + NAMES), BSD.replace(CLAUSES, CLAUSES + ban), BSD[: len(BSD) // 2],
+        f"// {BSD}\n{MIT}".replace("\n", "\n// "), "word " * 1_000_000 + BSD, BSD.replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "many " * 11),
+    ]
+    rows = {r.doc_id: (r.labels, r.score) for r in scan_licenses(docs_of(spark, texts)).collect()}
+    assert rows == {
+        0: ("bsd-2-clause-text", 1), 1: ("bsd-3-clause-text", 1), 2: ("", 0), 3: ("", 0),
+        4: ("bsd-2-clause-text,mit-text", 1), 5: ("bsd-2-clause-text", 1), 6: ("", 0),
+    }
 
 
 def test_nearest_place_matches_a_plain_edit_matrix():
