@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,8 +92,12 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def pseudonymous_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's text with pseudonyms for personal values."""
-    key = spark.conf.get(PSEUDONYM_KEY, "not secret").encode()
+    """Every document's text with pseudonyms for personal values.
+
+    Without a key in the session, each call makes up its own, which nobody can
+    use to undo the pseudonyms. Set one to get the same pseudonyms again.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY, secrets.token_hex(32)).encode()
     return pseudonymize(_table(spark, sf_dir, "documents"), key)
 
 
