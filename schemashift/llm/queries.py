@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import secrets
-
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
