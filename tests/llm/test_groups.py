@@ -136,6 +136,20 @@ def test_lines_with_up_to_a_fifth_of_their_words_edited_go(spark):
     assert {r.doc_id for r in rows if r.n_removed_lines} == expected
 
 
+def long_lines_with_edited_long_words() -> list[str]:
+    """Two lines that differ in their 12 longest words, of 80."""
+    words = [f"w{i}" for i in range(80)]
+    one, other = list(words), list(words)
+    for place in range(0, 72, 6):
+        one[place], other[place] = f"extraordinarily{place}", f"internationally{place}"
+    return [" ".join(one), " ".join(other)]
+
+
+def test_long_lines_are_near_whichever_words_are_edited(spark):
+    docs = spark.createDataFrame(list(enumerate(long_lines_with_edited_long_words())), "doc_id long, text string")
+    assert {r.doc_id: r.n_removed_lines for r in deduplicate_lines(docs).collect()} == {0: 0, 1: 1}
+
+
 def test_snapshots_collapse_into_the_longest_conversation(spark):
     # Made-up chat turns.
     turns = [("user", "hi"), ("assistant", "hello"), ("user", "bye")]
