@@ -176,6 +176,12 @@ def test_pipeline_keeps_clean_documents_and_columns(spark, data_root):
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).filter("n > 1024").count() == 0
 
 
+def test_pipeline_drops_a_long_line_with_edited_long_words(spark):
+    rows = [(i, text, "en", "web", len(text)) for i, text in enumerate(long_lines_with_edited_long_words())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert [r.doc_id for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()] == [0]
+
+
 def test_crowded_buckets_are_cut_by_their_rare_words(spark, monkeypatch):
     monkeypatch.setattr(components, "CUT_NODES", 4)
     random.seed(6)
