@@ -1,18 +1,5 @@
 """Intermediate tables kept in the folder that all executors share."""
 
-from __future__ import annotations
+from schemashift.session import written
 
-from pyspark.sql import DataFrame
-
-from schemashift.session import new_run_dir
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` as Parquet under the session's checkpoint folder and read it.
-
-    Cuts the lineage: later stages read the files, whatever executors are
-    lost, and nothing upstream runs twice.
-    """
-    path = f"{new_run_dir(df.sparkSession, name)}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["written"]

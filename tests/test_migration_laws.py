@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from schemashift.plans import runner
 from schemashift.plans.school import SchoolMigration
 from schemashift.sources.tables import SOURCE_TABLES, TARGET_TABLES, read_tables
+from tests.school_tables import parent, school, student, tables, teacher
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -134,3 +135,13 @@ def test_abort_mode_stops_before_writing(spark, data_root):
     with pytest.raises(runner.PreflightError):
         runner.write_run(spark, SchoolMigration(tables), run, on_error="abort")
     assert runner.committed_attempts(spark, run) == {}
+
+
+def test_shared_results_are_computed_once(spark, data_root, capsys):
+    rows = {"school": [school("s1", 1)], "teacher": [teacher("t1", "s1")], "parent": [parent("p1", "s1")], "student": [student("a", "s1")]}
+    plan = SchoolMigration(tables(spark, data_root, **rows))
+    for shared in (plan.school_map, plan.project_students, plan.student_clashes, plan.people, plan.people_outcomes):
+        shared.explain()
+        # All that is left to do is to read the written rows.
+        shown = capsys.readouterr().out
+        assert "FileScan parquet" in shown and "Join" not in shown and "Exchange" not in shown
