@@ -78,3 +78,10 @@ def test_rename_in_order_matches_a_plain_loop(spark):
         choices = [value, F.concat(value, F.lit("-"), F.col("pos")), F.concat(value, F.lit("-"), F.col("pos"), F.lit("-x"))]
         found = keys.rename_in_order(rows, "pos", choices, spark.createDataFrame([(h,) for h in held], "h string"), "h", "out")
         assert {r.pos: r.out for r in found.collect()} == {i: f for i, f in enumerate(finals) if f is not None}
+
+
+def test_ranked_rows_are_read_by_column(spark, capsys):
+    rows = spark.range(100).select("id", F.col("id").cast("string").alias("wide"))
+    keys.dense_rank(rows, ["id"], "r").select("r").explain()
+    shown = capsys.readouterr().out
+    assert "FileScan parquet" in shown and "wide" not in shown
