@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from schemashift.llm import components
+from schemashift.llm import buckets, components
 from schemashift.llm.chats import format_conversations
 from schemashift.llm.components import connected_components, linked_components, ranked, shared_buckets
 from schemashift.llm.lines import deduplicate_lines
@@ -45,6 +45,30 @@ def test_near_duplicates_are_found_around_a_shared_passage(spark):
     assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in texts}
 
 
+def test_texts_that_are_almost_similar_are_not_all_compared(spark, monkeypatch):
+    compared = []
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return similar_pairs(pairs, *args)
+
+    monkeypatch.setattr(buckets, "similar_pairs", counted)
+    passage = " ".join(f"p{i}" for i in range(880))
+    own = [" ".join(f"t{i}-{k}" for k in range(60)) for i in range(80)]
+    # Each text shares all its shingles with others, but no more than 78 to 88 % with any one.
+    texts = [f"{passage} {own[i]} | {own[i - i % 8 + (i + 3) % 8]}" for i in range(80)]
+    texts += [f"{passage} {own[i]} {' '.join(f'u{i}-{k}' for k in range(90))}" for i in range(80)]
+    sets = [{tuple(text.split()[k : k + 4]) for k in range(len(text.split()) - 3)} for text in texts]
+    label = list(range(len(texts)))
+    for a, one in enumerate(sets):
+        for b, other in enumerate(sets[:a]):
+            if 100 * len(one & other) >= 80 * len(one | other) and label[a] != label[b]:
+                label = [min(label[a], label[b]) if x in (label[a], label[b]) else x for x in label]
+    rows = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=4).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(label))
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_near_duplicates_match_a_plain_comparison(spark, data_root):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").collect()}
     sets = {}
