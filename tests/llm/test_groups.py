@@ -12,6 +12,7 @@ from schemashift.llm.components import connected_components, linked_components,
 from schemashift.llm.lines import deduplicate_lines
 from schemashift.llm.neardups import near_duplicates
 from schemashift.llm.similarity import similar_pairs
+from schemashift.llm.storage import written
 
 TEXT = " ".join(f"w{i}" for i in range(60))
 
@@ -208,6 +209,7 @@ def test_pipeline_drops_a_long_line_with_edited_long_words(spark):
 
 def test_crowded_buckets_are_cut_by_their_rare_words(spark, monkeypatch):
     monkeypatch.setattr(components, "CUT_NODES", 4)
+    monkeypatch.setattr(components, "FEW_NODES", 4)
     random.seed(6)
     # All lines have one bucket, that of their longest words.
     lines = [["extraordinarily", "international", *(f"w{random.randint(0, 5000)}" for _ in range(10))] for _ in range(30)]
@@ -215,3 +217,21 @@ def test_crowded_buckets_are_cut_by_their_rare_words(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = deduplicate_lines(docs, most_buckets=1).collect()
     assert {r.doc_id for r in rows if r.n_removed_lines} == set(range(30, 60))
+
+
+def test_words_of_lines_that_only_share_a_phrase_are_not_moved(spark, monkeypatch):
+    moved = []
+
+    def counted(df, name):
+        df = written(df, name)
+        if name == "line-codes":
+            moved.append(df.count())
+        return df
+
+    monkeypatch.setattr("schemashift.llm.lines.written", counted)
+    random.seed(7)
+    texts = [" ".join(["extraordinarily", "international", *(f"w{random.randint(0, 5000)}" for _ in range(18))]) for _ in range(40)]
+    texts.append(texts[0].replace("international", "national"))
+    rows = deduplicate_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in rows if r.n_removed_lines} == {40}
+    assert moved == [2]
