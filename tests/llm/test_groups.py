@@ -219,6 +219,13 @@ def test_crowded_buckets_are_cut_by_their_rare_words(spark, monkeypatch):
     assert {r.doc_id for r in rows if r.n_removed_lines} == set(range(30, 60))
 
 
+def test_entries_are_copied_only_in_buckets_that_no_cut_made_small(spark):
+    # Of every bucket, one entry and the number of all.
+    rows = [(1, 65), (2, 1000), (3, components.CUT_NODES), (4, components.CUT_NODES + 1)]
+    dealt = components._dealt(spark.createDataFrame(rows, "bucket long, places long"))
+    assert sorted((r.bucket, r.deal) for r in dealt.collect()) == [(1, 0), (2, 0), (3, 0), (4, 0), (4, 1)]
+
+
 def test_words_of_lines_that_only_share_a_phrase_are_not_moved(spark, monkeypatch):
     moved = []
 
